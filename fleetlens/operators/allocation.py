@@ -16,29 +16,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import ts_literal
-from fleetlens.operators.pricing import service_minutes
 from fleetlens.settings import DEFAULT, Settings
 
 
-def dispatch_inputs(forecast: DataFrame, economics: DataFrame, priced: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def dispatch_inputs(forecast: DataFrame, economics: DataFrame, means: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Noon demand with zone profit, revenue and service time, gaps filled and floored.
 
-    Missing zone figures take the mean over all priced trips (NULLs skipped).
+    Missing zone figures take ``means`` (one row of ``p, r, s``: mean profit,
+    price and service minutes over all priced trips, NULLs skipped).
     """
     noon = forecast.where(F.col("datetime_hour") == ts_literal(settings.dispatch_time)).select(
         "zone_id", "zone_name", F.col("predicted_demand").alias("predicted_demand_12pm")
     )
-    means = priced.agg(
-        F.avg("estimated_profit").alias("p"), F.avg("fhv_price").alias("r"), F.avg(service_minutes()).alias("s")
-    )
+    fill = means.select(F.struct("p", "r", "s")).scalar()
     joined = noon.join(economics, "zone_id", "left")
     return joined.select(
         "zone_id",
         "zone_name",
         "predicted_demand_12pm",
-        F.greatest(F.coalesce(F.col("avg_profit"), means.select("p").scalar()), F.lit(settings.min_avg_profit)).alias("avg_profit"),
-        F.greatest(F.coalesce(F.col("avg_revenue"), means.select("r").scalar()), F.lit(settings.min_avg_revenue)).alias("avg_revenue"),
-        F.greatest(F.coalesce(F.col("avg_service_time"), means.select("s").scalar()), F.lit(settings.min_service_minutes)).alias("avg_service_time"),
+        F.greatest(F.coalesce(F.col("avg_profit"), fill["p"]), F.lit(settings.min_avg_profit)).alias("avg_profit"),
+        F.greatest(F.coalesce(F.col("avg_revenue"), fill["r"]), F.lit(settings.min_avg_revenue)).alias("avg_revenue"),
+        F.greatest(F.coalesce(F.col("avg_service_time"), fill["s"]), F.lit(settings.min_service_minutes)).alias(
+            "avg_service_time"
+        ),
     )
 
 

@@ -165,25 +165,39 @@ def price_trips(trips: DataFrame, reference_col: str = "taxi_reference_price", s
     )
 
 
-def median_fare_reference(enriched_fhv: DataFrame, metered_clean: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Deterministic stand-in for the fare model: the pair's median metered total.
-
-    Pairs without clean metered trips take the median over all of them; the
-    result is at least the minimum reference fare.  Pair medians form a table
-    keyed by zone pair, broadcast to the trips after a size check.
-    """
-    pair_totals = broadcast_if_bounded(
+def pair_fare_medians(metered_clean: DataFrame) -> DataFrame:
+    """Exact median metered total per (origin, destination) pair."""
+    return (
         metered_clean.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
         .groupBy("PULocationID", "DOLocationID")
         .agg(F.median("total_amount").alias("pair_median_total"))
     )
-    overall = metered_clean.agg(F.median("total_amount")).scalar()
-    return enriched_fhv.join(pair_totals, ["PULocationID", "DOLocationID"], "left").withColumn(
+
+
+def median_fare_reference(
+    enriched_fhv: DataFrame, pair_medians: DataFrame, overall_median, settings: Settings = DEFAULT
+) -> DataFrame:
+    """Deterministic stand-in for the fare model: the pair's median metered total.
+
+    Pairs without clean metered trips take ``overall_median`` (a value or a
+    scalar column); the result is at least the minimum reference fare.  Pair
+    medians form a table keyed by zone pair, broadcast to the trips after a
+    size check.
+    """
+    overall = overall_median if isinstance(overall_median, Column) else F.lit(overall_median)
+    return enriched_fhv.join(broadcast_if_bounded(pair_medians), ["PULocationID", "DOLocationID"], "left").withColumn(
         "taxi_reference_price",
         F.greatest(F.coalesce(F.col("pair_median_total"), overall), F.lit(settings.min_reference_fare)),
     ).drop("pair_median_total")
 
 
+def price_means(priced: DataFrame) -> DataFrame:
+    """One row: mean profit ``p``, price ``r`` and service minutes ``s`` over priced trips."""
+    return priced.agg(
+        F.avg("estimated_profit").alias("p"), F.avg("fhv_price").alias("r"), F.avg(service_minutes()).alias("s")
+    )
+
+
 def pricing_summary(priced: DataFrame) -> DataFrame:
     """Trip count and mean reference fare, price, cost and profit rate."""
     return priced.agg(

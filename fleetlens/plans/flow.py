@@ -90,8 +90,10 @@ class TripFlow:
 
     @cached_property
     def weather(self) -> DataFrame:
+        """The chosen hourly weather, stored once: one row per hour, read by several stages."""
         defaults = weather.weather_defaults(self.spark, self.settings)
-        return weather.choose_weather_source(self.observed_weather, defaults, self.settings)
+        observed = self._materialize(self.observed_weather)
+        return self._materialize(weather.choose_weather_source(observed, defaults, self.settings))
 
     @cached_property
     def features(self) -> DataFrame:
@@ -103,13 +105,21 @@ class TripFlow:
 
     # -- forecasting --------------------------------------------------------------
 
+    @cached_property
+    def feature_table(self) -> DataFrame:
+        """The feature table stored once for the forecasting stages that read it many times.
+
+        It has zones x hours rows, whatever the trip volume.
+        """
+        return self._materialize(self.features)
+
     @cached_property
     def lagged(self) -> DataFrame:
-        return forecast.add_lag_features(self.features)
+        return forecast.add_lag_features(self.feature_table)
 
     @cached_property
     def baselines(self) -> DataFrame:
-        return forecast.baseline_frame(self.features, self.settings)
+        return forecast.baseline_frame(self.feature_table, self.settings)
 
     @cached_property
     def clipped_baselines(self) -> DataFrame:
@@ -125,11 +135,11 @@ class TripFlow:
 
     @cached_property
     def seasonal_forecast(self) -> DataFrame:
-        return forecast.seasonal_forecast(self.features, self.future_hours)
+        return forecast.seasonal_forecast(self.feature_table, self.future_hours)
 
     @cached_property
     def future_frame(self) -> DataFrame:
-        return forecast.future_frame(self.features, self.future_hours, self.weather, self.settings)
+        return forecast.future_frame(self.feature_table, self.future_hours, self.weather, self.settings)
 
     @cached_property
     def standin_blend_frame(self) -> DataFrame:
@@ -212,7 +222,8 @@ class TripFlow:
 
     @cached_property
     def od_reference(self) -> DataFrame:
-        return od.od_reference(self.od_universe, self.od_medians, self.od_fallback, self.settings)
+        """Stored once: keyed by zone pair, joined to every FHV trip and to the matrix."""
+        return self._materialize(od.od_reference(self.od_universe, self.od_medians, self.od_fallback, self.settings))
 
     @cached_property
     def enriched_fhv(self) -> DataFrame:
@@ -251,21 +262,32 @@ class TripFlow:
     def model_priced_trips(self) -> DataFrame:
         return pricing.price_trips(self.reference_fares, settings=self.settings)
 
+    @cached_property
+    def pair_fare_medians(self) -> DataFrame:
+        """Median metered total per zone pair, stored once (bounded by zone pairs)."""
+        return self._materialize(pricing.pair_fare_medians(self.metered_clean))
+
     @cached_property
     def priced_trips(self) -> DataFrame:
         """FHV trips priced from the deterministic median-fare stand-in."""
-        ref = pricing.median_fare_reference(self.enriched_fhv, self.metered_clean, self.settings)
+        overall = self.metered_clean.agg(F.median("total_amount")).scalar()
+        ref = pricing.median_fare_reference(self.enriched_fhv, self.pair_fare_medians, overall, self.settings)
         return pricing.price_trips(ref, settings=self.settings)
 
     @cached_property
     def zone_economics(self) -> DataFrame:
         return pricing.zone_economics(self.priced_trips)
 
+    @cached_property
+    def price_means(self) -> DataFrame:
+        """One row: mean profit, price and service time over all priced trips."""
+        return pricing.price_means(self.priced_trips)
+
     # -- allocation and base location ------------------------------------------------
 
     @cached_property
     def dispatch_inputs(self) -> DataFrame:
-        inputs = allocation.dispatch_inputs(self.seasonal_forecast, self.zone_economics, self.priced_trips, self.settings)
+        inputs = allocation.dispatch_inputs(self.seasonal_forecast, self.zone_economics, self.price_means, self.settings)
         return self._materialize(inputs)
 
     @cached_property

@@ -28,7 +28,12 @@ from fleetlens.operators import (
 )
 from fleetlens.operators.features import feature_summary as _feature_summary
 from fleetlens.plans.flow import TripFlow
+from fleetlens.plans.workspace import run_folder
 from fleetlens.settings import DEFAULT, Settings
+from fleetlens.sources.schemas import FEED_TABLES
+from fleetlens.sources.sinks import publish
+from fleetlens.sources.tables import read_table, table_path
+from fleetlens.streaming import trips as trip_streams
 
 
 def _flow(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> TripFlow:
@@ -336,25 +341,32 @@ def price_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return _flow(spark, data_dir).priced_trips.select(*PRICED_COLUMNS)
 
 
+MODEL_PRICED_COLUMNS = [
+    "dispatching_base_num",
+    "pickup_datetime",
+    "dropoff_datetime",
+    "PULocationID",
+    "DOLocationID",
+    "SR_Flag",
+    "observed_duration_min",
+    "estimated_distance",
+    "estimated_od_duration_min",
+    "distance_source",
+    "taxi_reference_price",
+    "estimated_cost",
+    "fhv_price",
+    "estimated_profit",
+    "estimated_profit_rate",
+]
+
+
+def price_fhv_columns(priced: DataFrame) -> DataFrame:
+    return priced.select(*MODEL_PRICED_COLUMNS)
+
+
 def price_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """FHV trips priced from the fare model's taxi-equivalent fare."""
-    return _flow(spark, data_dir).model_priced_trips.select(
-        "dispatching_base_num",
-        "pickup_datetime",
-        "dropoff_datetime",
-        "PULocationID",
-        "DOLocationID",
-        "SR_Flag",
-        "observed_duration_min",
-        "estimated_distance",
-        "estimated_od_duration_min",
-        "distance_source",
-        "taxi_reference_price",
-        "estimated_cost",
-        "fhv_price",
-        "estimated_profit",
-        "estimated_profit_rate",
-    )
+    return price_fhv_columns(_flow(spark, data_dir).model_priced_trips)
 
 
 def pricing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -516,3 +528,57 @@ def check_published(spark: SparkSession, data_dir: str) -> DataFrame:
             "run_sensitivity": f.sensitivity,
         }
     )
+
+
+# -- publishing and streaming -------------------------------------------------------
+
+
+def published_tables(flow: TripFlow) -> dict[str, DataFrame]:
+    """The seven result tables a full run publishes."""
+    return {
+        "demand_forecast": flow.forecast,
+        "fhv_pricing": price_fhv_columns(flow.model_priced_trips),
+        "vehicle_allocation": flow.allocation,
+        "base_scenarios": flow.base_scenarios,
+        "base_assignment": flow.base_assignment,
+        "selected_bases": flow.selected_bases,
+        "sensitivity": flow.sensitivity,
+    }
+
+
+def publish_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole flow, write the seven result tables and return their row counts.
+
+    Without ``out_dir`` the tables go to a new folder under the session's
+    shared checkpoint folder.
+    """
+    out_dir = out_dir or run_folder(spark, "published")
+    return publish(spark, published_tables(_flow(spark, data_dir)), out_dir)
+
+
+def _feed_paths(data_dir: str) -> dict[str, str]:
+    """Stream source of each feed: a glob, so a table stored as one file or a folder both work."""
+    return {ds: table_path(data_dir, FEED_TABLES[ds]) + "*" for ds in ("yellow", "green", "fhv")}
+
+
+def stream_clean_trips(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Clean the feeds as file streams into checkpointed tables; returns the committed rows."""
+    work_dir = work_dir or run_folder(spark, "stream_clean_trips")
+    zones = read_table(spark, data_dir, "taxi_zones")
+    queries = trip_streams.start_clean_trip_streams(
+        spark, _feed_paths(data_dir), zones, f"{work_dir}/tables", f"{work_dir}/checkpoints"
+    )
+    for q in queries:
+        q.awaitTermination()
+    return trip_streams.read_cleaned_output(spark, f"{work_dir}/tables")
+
+
+def stream_zone_hour_pickups(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Running zone-hour pickup counts per feed, maintained from the trip streams."""
+    work_dir = work_dir or run_folder(spark, "stream_zone_hour_pickups")
+    zones = read_table(spark, data_dir, "taxi_zones")
+    q = trip_streams.start_zone_hour_counts(
+        spark, _feed_paths(data_dir), zones, f"{work_dir}/table", f"{work_dir}/checkpoint"
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{work_dir}/table")
