@@ -89,3 +89,33 @@ def demand_overview(features: DataFrame) -> DataFrame:
         F.col("top.zone_name").alias("top_zone_name"),
         F.col("top.total_pickups").alias("top_zone_pickups"),
     )
+
+
+def allocation_map(allocation_table: DataFrame, centroids: DataFrame, fleet_size: int) -> DataFrame:
+    """Per zone: vehicles of one fleet plan, share of the largest zone count, map point."""
+    col = f"vehicles_N{fleet_size}"
+    layer = allocation_table.select("zone_id", "zone_name", F.coalesce(F.col(col), F.lit(0).cast("bigint")).alias("vehicles"))
+    most = layer.agg(F.max("vehicles")).scalar()
+    points = centroids.select(F.col("LocationID").alias("zone_id"), "x", "y")
+    return layer.join(points, "zone_id", "left").select(
+        "zone_id",
+        "zone_name",
+        "vehicles",
+        F.when(most > 0, F.col("vehicles") / most).otherwise(F.lit(0.0)).alias("scaled"),
+        "x",
+        "y",
+    )
+
+
+def base_map(assignment: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Per zone: its point, its assigned base and the base's point."""
+    points = centroids.select(F.col("LocationID").alias("zone_id"), "x", "y")
+    base_points = centroids.select(
+        F.col("LocationID").alias("assigned_base_id"), F.col("x").alias("base_x"), F.col("y").alias("base_y")
+    )
+    return (
+        assignment.select("zone_id", "zone_name", "assigned_base_id", "assigned_base_name", "dispatch_time_min")
+        .join(points, "zone_id", "left")
+        .join(base_points, "assigned_base_id", "left")
+        .select("zone_id", "zone_name", "x", "y", "assigned_base_id", "assigned_base_name", "base_x", "base_y", "dispatch_time_min")
+    )

@@ -7,6 +7,8 @@ lineage) for the duration of a fit and released afterwards.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
@@ -91,12 +93,16 @@ def kmeans_bases(points: DataFrame, k: int, settings: Settings = DEFAULT) -> Dat
         points.where(F.col("x").isNotNull() & F.col("y").isNotNull())
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        best = None
-        for start in range(settings.kmeans_starts):
-            model = KMeans(k=k, seed=settings.seed + start, maxIter=300, tol=0.0, featuresCol="features").fit(assembled)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, model)
+        def fit(start: int):
+            model = KMeans(k=k, seed=settings.seed + start, maxIter=100, tol=1e-9, featuresCol="features").fit(assembled)
+            return model.summary.trainingCost, start, model
+
+        # Restarts are independent Spark jobs; submitting them from a few
+        # threads lets the scheduler run them side by side.
+        with ThreadPoolExecutor(max_workers=min(4, settings.kmeans_starts)) as pool:
+            fits = list(pool.map(fit, range(settings.kmeans_starts)))
+        best = min(fits, key=lambda f: (f[0], f[1]))
+        best = (best[0], best[2])
         model = best[1]
         centres = F.array(*[F.array(F.lit(float(c[0])), F.lit(float(c[1]))) for c in model.clusterCenters()])
         assigned = model.transform(assembled).select("zone_id", "x", "y", F.col("prediction").alias("cluster"))

@@ -186,3 +186,58 @@ def check_published(tables: dict[str, DataFrame]) -> DataFrame:
         part = _rows(df, rules, ["table"])
         out = part if out is None else out.unionByName(part)
     return out
+
+
+AUDIT_COLUMNS = ["dataset", "n_rows", "n_cols", "columns", "missing_rate_summary", "datetime_min", "datetime_max"]
+AUDIT_INPUTS = ["yellow", "green", "fhv", "taxi_zone_lookup", "taxi_zones_shp"]
+TRIP_INPUTS = ["yellow", "green", "fhv"]
+
+
+def check_audit(audit: DataFrame) -> DataFrame:
+    """Audit columns exist; every input is listed and non-empty; trip feeds have time bounds.
+
+    A missing or empty time bound fails.
+    """
+    missing = len([c for c in AUDIT_COLUMNS if c not in audit.columns])
+    rules = [
+        ("required_columns", F.lit(missing)),
+        ("all_inputs_listed", F.lit(len(AUDIT_INPUTS)) - F.count_distinct(F.when(F.col("dataset").isin(*AUDIT_INPUTS), F.col("dataset")))),
+    ]
+    for ds in AUDIT_INPUTS:
+        mine = F.col("dataset") == ds
+        rules.append((f"non_empty:{ds}", F.count_if(mine & (F.col("n_rows") > 0)) == 0))
+    for ds in TRIP_INPUTS:
+        mine = F.col("dataset") == ds
+        bounded = mine & (F.coalesce(F.col("datetime_min"), F.lit("")) != "") & (F.coalesce(F.col("datetime_max"), F.lit("")) != "")
+        rules.append((f"time_bounds:{ds}", F.count_if(bounded) == 0))
+    return _rows(audit, [(r, c.cast("bigint")) for r, c in rules], [])
+
+
+def check_baselines(board: DataFrame, predictions: DataFrame) -> DataFrame:
+    """At least three models; MAE, RMSE and SMAPE present for each; predictions non-empty."""
+    n_predictions = predictions.agg(F.count(F.lit(1))).scalar()
+    rules = [
+        ("three_models", F.greatest(F.lit(3) - F.count_distinct("model"), F.lit(0))),
+        ("metrics_present", F.count_if(F.col("MAE").isNull() | F.col("RMSE").isNull() | F.col("SMAPE").isNull())),
+        ("predictions_non_empty", _flag(n_predictions == 0)),
+    ]
+    return _rows(board, rules, [])
+
+
+def quality_report(checks: dict[str, DataFrame]) -> DataFrame:
+    """All rule rows of several checks in one table: ``check, subject, rule, violations, passed``.
+
+    ``subject`` is the dataset, plan or table a rule applies to, when it has one.
+    """
+    out = None
+    for name, df in checks.items():
+        subject = next((c for c in ("dataset", "plan", "table") if c in df.columns), None)
+        part = df.select(
+            F.lit(name).alias("check"),
+            (F.col(subject) if subject else F.lit(None).cast("string")).alias("subject"),
+            "rule",
+            "violations",
+            "passed",
+        )
+        out = part if out is None else out.unionByName(part)
+    return out

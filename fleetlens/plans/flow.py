@@ -245,7 +245,8 @@ class TripFlow:
 
     @cached_property
     def fare_sample(self) -> DataFrame:
-        return pricing.sample_fare_trips(self.fare_training, self.settings)
+        """The seeded fare sample, stored once; its size is capped by ``fare_sample_size``."""
+        return self._materialize(pricing.sample_fare_trips(self.fare_training, self.settings))
 
     @cached_property
     def fare_model(self):

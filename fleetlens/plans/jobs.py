@@ -582,3 +582,48 @@ def stream_zone_hour_pickups(spark: SparkSession, data_dir: str, work_dir: str |
     )
     q.awaitTermination()
     return spark.read.parquet(f"{work_dir}/table")
+
+
+# -- further checks and map layers ---------------------------------------------------
+
+
+def check_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule checks on the raw-input audit: columns, every input listed and non-empty, time bounds."""
+    return quality.check_audit(audit_raw_inputs(spark, data_dir))
+
+
+def check_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule checks on the baseline leaderboard and predictions."""
+    f = _flow(spark, data_dir)
+    return quality.check_baselines(f.leaderboard, f.clipped_baselines)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stage's rule checks gathered in one table."""
+    f = _flow(spark, data_dir)
+    return quality.quality_report(
+        {
+            "check_audit": quality.check_audit(audit_raw_inputs(spark, data_dir)),
+            "check_clean_trips": quality.check_clean_trips(f.trips.all_feeds()),
+            "check_panel": quality.check_panel(f.panel),
+            "check_features": quality.check_features(f.features),
+            "check_baselines": quality.check_baselines(f.leaderboard, f.clipped_baselines),
+            "check_forecast": quality.check_forecast(f.seasonal_forecast),
+            "check_od": quality.check_od(f.enriched_fhv, f.fhv_clean),
+            "check_pricing": quality.check_pricing(f.priced_trips, f.enriched_fhv),
+            "check_allocation": quality.check_allocation(f.allocation, f.settings.fleet_sizes),
+            "check_bases": quality.check_bases(f.base_scenarios, f.base_assignment),
+        }
+    )
+
+
+def allocation_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map layer of the 100-vehicle plan: vehicles per zone, scaled, with zone points."""
+    f = _flow(spark, data_dir)
+    return exploration.allocation_map(f.allocation, f.centroids, DEFAULT.headline_fleet_size)
+
+
+def base_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map layer of the optimal bases: each zone's point and its assigned base's point."""
+    f = _flow(spark, data_dir)
+    return exploration.base_map(f.base_assignment, f.centroids)

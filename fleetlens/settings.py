@@ -86,10 +86,10 @@ class Settings:
     max_base_combinations: int = 50_000_000
 
     # Demand model (boosted trees) and fare model sizes.
-    demand_model_iterations: int = 40
-    fare_model_iterations: int = 40
+    demand_model_iterations: int = 25
+    fare_model_iterations: int = 25
     model_max_depth: int = 5
-    model_step_size: float = 0.1
+    model_step_size: float = 0.15
 
     # Blend weights searched: 0, 0.1, ..., 1.0.
     blend_steps: int = 10
