@@ -92,6 +92,7 @@ def kmeans_bases(points: DataFrame, k: int, settings: Settings = DEFAULT) -> Dat
     assembled = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(
         points.where(F.col("x").isNotNull() & F.col("y").isNotNull())
     ).persist(StorageLevel.MEMORY_AND_DISK)
+    assembled.count()
     try:
         def fit(start: int):
             model = KMeans(k=k, seed=settings.seed + start, maxIter=100, tol=1e-9, featuresCol="features").fit(assembled)
@@ -112,16 +113,11 @@ def kmeans_bases(points: DataFrame, k: int, settings: Settings = DEFAULT) -> Dat
             F.min(F.struct(dist2.alias("d"), F.col("zone_id"))).alias("nearest"),
             F.count(F.lit(1)).alias("cluster_size"),
         )
-        result = picked.select(F.col("nearest.zone_id").alias("base_id"), "cluster_size")
-        return result.checkpoint(eager=True) if _has_checkpoint_dir(points) else result.cache()
+        return picked.select(F.col("nearest.zone_id").alias("base_id"), "cluster_size")
     finally:
         assembled.unpersist()
 
 
-def _has_checkpoint_dir(df: DataFrame) -> bool:
-    return df.sparkSession.sparkContext.getCheckpointDir() is not None
-
-
 def rank_rows(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
     """Adds a 1-based rank over a small, bounded frame."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))

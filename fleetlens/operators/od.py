@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import at_least
 from fleetlens.functions.joins import broadcast_if_bounded
+from fleetlens.functions.quantiles import grouped_medians
 from fleetlens.settings import DEFAULT, Settings
 
 PAIR = ["PULocationID", "DOLocationID"]
@@ -59,19 +60,21 @@ def zone_centroids(shapes: DataFrame) -> DataFrame:
 def od_medians(metered_clean: DataFrame, approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
     """Trip count and median distance and duration per directed pair.
 
-    Exact medians interpolate between the two middle values of an even count.
-    Spark aggregates them partially on the map side, holding one count per
-    distinct value, so a hot pair's values are merged, not buffered row by
-    row.  ``approximate=True`` uses a quantile sketch of fixed size instead,
-    for pairs with very many distinct values.
+    Exact medians interpolate between the two middle values of an even count;
+    they are computed by ``grouped_medians``, which spreads a hot pair over
+    many tasks by value.  ``approximate=True`` uses a fixed-size quantile
+    sketch per pair instead, for pairs with very many distinct values.
     """
     keyed = metered_clean.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
-    if approximate:
-        dist = F.percentile_approx("trip_distance", 0.5, accuracy)
-        dur = F.percentile_approx("duration_min", 0.5, accuracy)
-    else:
-        dist = F.median("trip_distance")
-        dur = F.median("duration_min")
+    if not approximate:
+        return grouped_medians(
+            keyed,
+            PAIR,
+            {"historical_distance": "trip_distance", "historical_duration": "duration_min"},
+            count_name="n_samples",
+        ).select(*PAIR, "n_samples", "historical_distance", "historical_duration")
+    dist = F.percentile_approx("trip_distance", 0.5, accuracy)
+    dur = F.percentile_approx("duration_min", 0.5, accuracy)
     return keyed.groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("n_samples"),
         dist.alias("historical_distance"),
@@ -79,6 +82,21 @@ def od_medians(metered_clean: DataFrame, approximate: bool = False, accuracy: in
     )
 
 
+def pair_statistics(metered_clean: DataFrame) -> DataFrame:
+    """Per directed pair: trip count and exact medians of distance, duration and total fare."""
+    keyed = metered_clean.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
+    return grouped_medians(
+        keyed,
+        PAIR,
+        {
+            "historical_distance": "trip_distance",
+            "historical_duration": "duration_min",
+            "median_total": "total_amount",
+        },
+        count_name="n_samples",
+    ).select(*PAIR, "n_samples", "historical_distance", "historical_duration", "median_total")
+
+
 def network_speed(medians: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Median pair speed in mph over plausible pairs; a default when none qualifies."""
     lo, hi = settings.speed_range_mph

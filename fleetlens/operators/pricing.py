@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import hour_floor, round_half_even, time_parts
 from fleetlens.functions.joins import broadcast_if_bounded
+from fleetlens.functions.quantiles import grouped_medians
 from fleetlens.operators.weather import MEASURES
 from fleetlens.settings import DEFAULT, Settings
 
@@ -167,11 +168,8 @@ def price_trips(trips: DataFrame, reference_col: str = "taxi_reference_price", s
 
 def pair_fare_medians(metered_clean: DataFrame) -> DataFrame:
     """Exact median metered total per (origin, destination) pair."""
-    return (
-        metered_clean.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
-        .groupBy("PULocationID", "DOLocationID")
-        .agg(F.median("total_amount").alias("pair_median_total"))
-    )
+    keyed = metered_clean.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
+    return grouped_medians(keyed, ["PULocationID", "DOLocationID"], {"pair_median_total": "total_amount"})
 
 
 def median_fare_reference(

@@ -72,12 +72,17 @@ def parse_weather_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _interpolated(value: str, position: Column, ordered: Window) -> Column:
-    """Linear interpolation by row position; end gaps take the nearest value."""
+def _interpolated(value: str, position: Column, forward: Window, backward: Window) -> Column:
+    """Linear interpolation by row position; end gaps take the nearest value.
+
+    The nearest known value before and after each row come from running
+    frames over the ascending and the descending order, both linear in the
+    number of rows.
+    """
     v = F.col(value)
     known = F.when(v.isNotNull(), F.struct(position.alias("p"), v.alias("v")))
-    prev = F.last(known, ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
-    nxt = F.first(known, ignorenulls=True).over(ordered.rowsBetween(0, Window.unboundedFollowing))
+    prev = F.last(known, ignorenulls=True).over(forward.rowsBetween(Window.unboundedPreceding, 0))
+    nxt = F.last(known, ignorenulls=True).over(backward.rowsBetween(Window.unboundedPreceding, 0))
     between = (nxt["v"] - prev["v"]) / (nxt["p"] - prev["p"]).cast("double") * (
         position - prev["p"]
     ).cast("double") + prev["v"]
@@ -96,11 +101,12 @@ def hourly_weather(parsed: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     Values are rounded half to even after the snow flag is set.
     """
     ordered = Window.orderBy("datetime_hour")
+    backward = Window.orderBy(F.desc("datetime_hour"))
     with_pos = parsed.withColumn("pos", F.row_number().over(ordered))
     filled = with_pos.select(
         "datetime_hour",
         *[
-            _interpolated(c, F.col("pos"), ordered).alias(c)
+            _interpolated(c, F.col("pos"), ordered, backward).alias(c)
             for c in ("temperature", "precipitation", "snowfall", "wind_speed")
         ],
         "visibility",

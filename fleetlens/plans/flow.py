@@ -19,6 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.quantiles import global_median
 from fleetlens.operators import (
     allocation,
     cleaning,
@@ -32,6 +33,7 @@ from fleetlens.operators import (
     pricing,
     weather,
 )
+from fleetlens.plans.workspace import run_folder
 from fleetlens.settings import DEFAULT, Settings
 from fleetlens.sources.tables import TripInputs
 
@@ -41,6 +43,7 @@ class TripFlow:
         self.spark = spark
         self.settings = settings
         self.inputs = TripInputs(spark, data_dir)
+        self._stage_count = 0
 
     # -- cleaning -------------------------------------------------------------
 
@@ -92,8 +95,8 @@ class TripFlow:
     def weather(self) -> DataFrame:
         """The chosen hourly weather, stored once: one row per hour, read by several stages."""
         defaults = weather.weather_defaults(self.spark, self.settings)
-        observed = self._materialize(self.observed_weather)
-        return self._materialize(weather.choose_weather_source(observed, defaults, self.settings))
+        observed = self._materialize(self.observed_weather, "observed_weather")
+        return self._materialize(weather.choose_weather_source(observed, defaults, self.settings), "weather")
 
     @cached_property
     def features(self) -> DataFrame:
@@ -101,7 +104,8 @@ class TripFlow:
 
     @cached_property
     def centroids(self) -> DataFrame:
-        return od.zone_centroids(self.inputs.shapes)
+        """One point per zone; stored once, it is joined by several stages."""
+        return self._materialize(od.zone_centroids(self.inputs.shapes), "centroids")
 
     # -- forecasting --------------------------------------------------------------
 
@@ -111,7 +115,7 @@ class TripFlow:
 
         It has zones x hours rows, whatever the trip volume.
         """
-        return self._materialize(self.features)
+        return self._materialize(self.features, "features")
 
     @cached_property
     def lagged(self) -> DataFrame:
@@ -204,9 +208,18 @@ class TripFlow:
 
     # -- origin-destination estimates ----------------------------------------------
 
+    @cached_property
+    def pair_statistics(self) -> DataFrame:
+        """Per zone pair: trip count and median distance, duration and total fare.
+
+        One aggregation over the clean metered trips serves both the OD
+        reference and the fare stand-in; stored once (bounded by zone pairs).
+        """
+        return self._materialize(od.pair_statistics(self.metered_clean), "pair_statistics")
+
     @cached_property
     def od_medians(self) -> DataFrame:
-        return od.od_medians(self.metered_clean)
+        return self.pair_statistics.select(*od.PAIR, "n_samples", "historical_distance", "historical_duration")
 
     @cached_property
     def network_speed(self) -> DataFrame:
@@ -223,7 +236,9 @@ class TripFlow:
     @cached_property
     def od_reference(self) -> DataFrame:
         """Stored once: keyed by zone pair, joined to every FHV trip and to the matrix."""
-        return self._materialize(od.od_reference(self.od_universe, self.od_medians, self.od_fallback, self.settings))
+        return self._materialize(
+            od.od_reference(self.od_universe, self.od_medians, self.od_fallback, self.settings), "od_reference"
+        )
 
     @cached_property
     def enriched_fhv(self) -> DataFrame:
@@ -246,7 +261,7 @@ class TripFlow:
     @cached_property
     def fare_sample(self) -> DataFrame:
         """The seeded fare sample, stored once; its size is capped by ``fare_sample_size``."""
-        return self._materialize(pricing.sample_fare_trips(self.fare_training, self.settings))
+        return self._materialize(pricing.sample_fare_trips(self.fare_training, self.settings), "fare_sample")
 
     @cached_property
     def fare_model(self):
@@ -266,12 +281,12 @@ class TripFlow:
     @cached_property
     def pair_fare_medians(self) -> DataFrame:
         """Median metered total per zone pair, stored once (bounded by zone pairs)."""
-        return self._materialize(pricing.pair_fare_medians(self.metered_clean))
+        return self.pair_statistics.select(*od.PAIR, F.col("median_total").alias("pair_median_total"))
 
     @cached_property
     def priced_trips(self) -> DataFrame:
         """FHV trips priced from the deterministic median-fare stand-in."""
-        overall = self.metered_clean.agg(F.median("total_amount")).scalar()
+        overall = global_median(self.metered_clean, "total_amount").scalar()
         ref = pricing.median_fare_reference(self.enriched_fhv, self.pair_fare_medians, overall, self.settings)
         return pricing.price_trips(ref, settings=self.settings)
 
@@ -289,7 +304,7 @@ class TripFlow:
     @cached_property
     def dispatch_inputs(self) -> DataFrame:
         inputs = allocation.dispatch_inputs(self.seasonal_forecast, self.zone_economics, self.price_means, self.settings)
-        return self._materialize(inputs)
+        return self._materialize(inputs, "dispatch_inputs")
 
     @cached_property
     def zone_weights(self) -> DataFrame:
@@ -297,11 +312,11 @@ class TripFlow:
 
     @cached_property
     def area_matrix(self) -> DataFrame:
-        return self._materialize(self.travel_matrix)
+        return self._materialize(self.travel_matrix, "travel_matrix")
 
     @cached_property
     def best_bases(self) -> DataFrame:
-        return self._materialize(location.best_bases(self.area_matrix, self.zone_weights, self.settings))
+        return self._materialize(location.best_bases(self.area_matrix, self.zone_weights, self.settings), "best_bases")
 
     @cached_property
     def top_demand_bases(self) -> DataFrame:
@@ -314,9 +329,8 @@ class TripFlow:
     @cached_property
     def kmeans_bases(self) -> DataFrame:
         points = self.centroids.join(self.area_zones.withColumnRenamed("zone_id", "LocationID"), "LocationID", "left_semi")
-        return models.kmeans_bases(
-            points.select(F.col("LocationID").alias("zone_id"), "x", "y"), self.settings.n_bases, self.settings
-        )
+        points = self._materialize(points.select(F.col("LocationID").alias("zone_id"), "x", "y"), "kmeans_points")
+        return self._materialize(models.kmeans_bases(points, self.settings.n_bases, self.settings), "kmeans_bases")
 
     @cached_property
     def scenario_bases(self) -> DataFrame:
@@ -387,18 +401,27 @@ class TripFlow:
 
     # -- helpers -----------------------------------------------------------------
 
-    def _materialize(self, df: DataFrame) -> DataFrame:
-        """Write a small, much-reused stage table to the checkpoint folder.
+    def _materialize(self, df: DataFrame, name: str | None = None) -> DataFrame:
+        """Write a small, much-reused stage table once and read it back.
 
-        Cuts the lineage (a lost executor recomputes from the checkpoint, not
-        from the raw trips) and lets later stages read it instead of
-        re-planning the whole flow.  Without a checkpoint folder the table is
-        cached instead.
+        The table goes to this flow's folder under the shared checkpoint
+        folder: one Spark job writes it, later stages read Parquet with real
+        file statistics, and a lost executor recomputes from the file, not
+        from the raw trips.  Without a shared folder the table is cached.
         """
-        if self.spark.sparkContext.getCheckpointDir() is not None:
-            return df.checkpoint(eager=True)
-        return df.cache()
-
+        if self._stage_root is None:
+            return df.cache()
+        self._stage_count += 1
+        path = f"{self._stage_root}/{self._stage_count:02d}-{name or 'stage'}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    @cached_property
+    def _stage_root(self) -> str | None:
+        try:
+            return run_folder(self.spark, "stages")
+        except RuntimeError:
+            return None
 
 SELECTED_BASE_NOTE = (
     "Chosen by exact weighted p-median over noon demand; confirm site availability and access before use."
