@@ -414,7 +414,7 @@ class TripFlow:
         self._stage_count += 1
         path = f"{self._stage_root}/{self._stage_count:02d}-{name or 'stage'}"
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     @cached_property
     def _stage_root(self) -> str | None:
