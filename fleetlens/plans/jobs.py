@@ -627,3 +627,10 @@ def base_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map layer of the optimal bases: each zone's point and its assigned base's point."""
     f = _flow(spark, data_dir)
     return exploration.base_map(f.base_assignment, f.centroids)
+
+
+def write_stage_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every deterministic stage table as a dataset and return their row counts."""
+    from fleetlens.plans.pipeline import write_stage_tables as write_all
+
+    return write_all(spark, data_dir, out_dir or run_folder(spark, "stage_tables"))
