@@ -437,6 +437,186 @@ PRICING_SENSITIVITY_SQL = f"WITH {PRICED_CTE}\n" + "\nUNION ALL\n".join(
     for m, d in _GRID
 )
 
+# The zone-economics chain and the seasonal chain share the cleaning CTEs; the
+# seasonal part is appended as extra CTEs after the economics ones.
+_SEASONAL_EXTRA = SEASONAL_CTE[len(PANEL_CTE):]
+_PANEL_EXTRA = PANEL_CTE[len(COUNTS_CTE):]
+_COUNTS_EXTRA = COUNTS_CTE[len(CLEAN_CTE):]
+
+DISPATCH_CTE = f"""{ZONE_ECONOMICS_CTE}{_COUNTS_EXTRA}{_PANEL_EXTRA}{_SEASONAL_EXTRA},
+price_means AS (
+  SELECT avg(estimated_profit) AS p, avg(fhv_price) AS r,
+         avg(coalesce(observed_duration_min, estimated_od_duration_min)) AS s FROM priced
+),
+dispatch AS (
+  SELECT s.zone_id, s.zone_name, s.predicted_demand AS predicted_demand_12pm,
+         greatest(coalesce(e.avg_profit, m.p), 0.5::DOUBLE) AS avg_profit,
+         greatest(coalesce(e.avg_revenue, m.r), 1.0::DOUBLE) AS avg_revenue,
+         greatest(coalesce(e.avg_service_time, m.s), 3.0::DOUBLE) AS avg_service_time
+  FROM seasonal s CROSS JOIN price_means m LEFT JOIN econ e ON e.zone_id = s.zone_id
+  WHERE s.datetime_hour = TIMESTAMP '2019-02-01 12:00:00'
+)"""
+
+DISPATCH_INPUTS_SQL = f"WITH {DISPATCH_CTE} SELECT * FROM dispatch"
+
+TOP_DEMAND_BASES_SQL = f"""WITH {DISPATCH_CTE}
+SELECT CAST(row_number() OVER (ORDER BY predicted_demand_12pm DESC, zone_id) AS INTEGER) AS rank,
+       zone_id, predicted_demand_12pm
+FROM dispatch ORDER BY predicted_demand_12pm DESC, zone_id LIMIT 3"""
+
+
+def _allocation_cte(sizes: list[int]) -> str:
+    """Greedy placement for several fleet sizes, stated over (zone, k-th vehicle) slots."""
+    top = max(sizes)
+    plans = "\n  UNION ALL\n  ".join(
+        f"""SELECT {n} AS vehicle_count, d.zone_id,
+         CAST(count(r.rnk) FILTER (WHERE r.rnk <= {n})
+              + CASE WHEN d.zone_id = (SELECT min(zone_id) FROM dispatch)
+                     THEN {n} - (SELECT count(*) FROM ranked WHERE rnk <= {n}) ELSE 0 END AS BIGINT) AS vehicles,
+         coalesce(sum(r.served) FILTER (WHERE r.rnk <= {n}), 0.0::DOUBLE) AS served
+  FROM dispatch d LEFT JOIN ranked r ON r.zone_id = d.zone_id GROUP BY d.zone_id"""
+        for n in sizes
+    )
+    return f"""{DISPATCH_CTE},
+capped AS (
+  SELECT *, 60.0::DOUBLE / greatest(avg_service_time, 3.0::DOUBLE) AS cap FROM dispatch WHERE predicted_demand_12pm > 0
+),
+slots AS (
+  SELECT zone_id, avg_profit, k,
+         least(cap, predicted_demand_12pm - (k - 1) * cap) AS served,
+         least(cap, predicted_demand_12pm - (k - 1) * cap) * avg_profit AS gain
+  FROM (SELECT *, UNNEST(range(1, CAST(least({top}, ceil(predicted_demand_12pm / cap)) AS BIGINT) + 1)) AS k FROM capped)
+),
+ranked AS (SELECT *, row_number() OVER (ORDER BY gain DESC, zone_id, k) AS rnk FROM slots),
+plans AS (
+  {plans}
+)"""
+
+
+ALLOCATE_VEHICLES_SQL = f"WITH {_allocation_cte([100])} SELECT zone_id, vehicles, served FROM plans"
+
+ALLOCATION_SUMMARY_SQL = f"""WITH {_allocation_cte([50, 100, 200])}
+SELECT CAST(p.vehicle_count AS INTEGER) AS vehicle_count,
+       sum(least(p.served, d.predicted_demand_12pm) * d.avg_revenue) AS estimated_incremental_revenue,
+       sum(least(p.served, d.predicted_demand_12pm) * d.avg_profit) AS estimated_incremental_profit,
+       arg_max(d.zone_id, p.vehicles * 100000 - d.zone_id) AS top_zone_id,
+       arg_max(d.zone_name, p.vehicles * 100000 - d.zone_id) AS top_zone_name
+FROM plans p JOIN dispatch d USING (zone_id) GROUP BY p.vehicle_count"""
+
+ALLOCATE_FLEET_SQL = f"""WITH {_allocation_cte([50, 100, 200])}
+SELECT d.zone_id, d.zone_name, d.predicted_demand_12pm, d.avg_profit, d.avg_service_time,
+       max(p.vehicles) FILTER (WHERE p.vehicle_count = 50) AS vehicles_N50,
+       max(p.vehicles) FILTER (WHERE p.vehicle_count = 100) AS vehicles_N100,
+       max(p.vehicles) FILTER (WHERE p.vehicle_count = 200) AS vehicles_N200
+FROM dispatch d JOIN plans p USING (zone_id) GROUP BY ALL"""
+
+BASES_CTE = f"""{DISPATCH_CTE},
+weights AS (SELECT zone_id, zone_name, predicted_demand_12pm, avg_profit,
+                   predicted_demand_12pm * greatest(avg_profit, 0.1::DOUBLE) AS weight FROM dispatch),
+matrix AS (
+  SELECT CAST(a.zone_id AS INTEGER) AS zone_id, CAST(b.zone_id AS INTEGER) AS base_id,
+         coalesce(r.estimated_duration, (SELECT median(estimated_duration) FROM od_ref)) AS minutes
+  FROM area a CROSS JOIN area b
+  LEFT JOIN od_ref r ON r.PULocationID = a.zone_id AND r.DOLocationID = b.zone_id
+),
+triples AS (
+  SELECT a.zone_id AS b1, b.zone_id AS b2, c.zone_id AS b3
+  FROM weights a JOIN weights b ON a.zone_id < b.zone_id JOIN weights c ON b.zone_id < c.zone_id
+),
+costs AS (
+  SELECT t.b1, t.b2, t.b3, sum(w.weight * least(m1.minutes, m2.minutes, m3.minutes)) AS cost
+  FROM triples t CROSS JOIN weights w
+  JOIN matrix m1 ON m1.zone_id = w.zone_id AND m1.base_id = t.b1
+  JOIN matrix m2 ON m2.zone_id = w.zone_id AND m2.base_id = t.b2
+  JOIN matrix m3 ON m3.zone_id = w.zone_id AND m3.base_id = t.b3
+  GROUP BY ALL
+),
+best AS (SELECT * FROM costs ORDER BY cost, b1, b2, b3 LIMIT 1)"""
+
+BEST_BASES_SQL = f"""WITH {BASES_CTE}
+SELECT 1 AS rank, b1 AS base_id, cost FROM best
+UNION ALL SELECT 2, b2, cost FROM best
+UNION ALL SELECT 3, b3, cost FROM best"""
+
+BASE_ASSIGNMENT_SQL = f"""WITH {BASES_CTE},
+chosen AS (SELECT b1 AS base_id FROM best UNION ALL SELECT b2 FROM best UNION ALL SELECT b3 FROM best),
+nearest AS (
+  SELECT m.zone_id, arg_min(m.base_id, m.minutes * 1000000 + m.base_id) AS assigned_base_id, min(m.minutes) AS dispatch_time_min
+  FROM matrix m JOIN chosen c ON c.base_id = m.base_id GROUP BY m.zone_id
+)
+SELECT w.zone_id, w.zone_name, w.predicted_demand_12pm, w.avg_profit, w.weight, n.assigned_base_id,
+       (SELECT min(Zone) FROM taxi_zones z WHERE z.LocationID = n.assigned_base_id) AS assigned_base_name,
+       n.dispatch_time_min
+FROM weights w LEFT JOIN nearest n USING (zone_id)"""
+
+EXPLORE_DEMAND_SQL = f"""WITH {PANEL_CTE},
+totals AS (SELECT zone_id, min(zone_name) AS zone_name, sum(pickup_count) AS total FROM panel GROUP BY zone_id),
+hourly AS (SELECT hour, avg(pickup_count) AS m FROM panel GROUP BY hour)
+SELECT CAST((SELECT sum(total) FROM totals) AS BIGINT) AS total_pickups,
+       CAST((SELECT count(*) FROM totals) AS INTEGER) AS n_zones,
+       CAST((SELECT hour FROM hourly ORDER BY m DESC, hour LIMIT 1) AS INTEGER) AS peak_hour,
+       t.zone_id AS top_zone_id, t.zone_name AS top_zone_name, CAST(t.total AS BIGINT) AS top_zone_pickups
+FROM (SELECT * FROM totals ORDER BY total DESC, zone_id LIMIT 1) t"""
+
+ZONE_DEMAND_MAP_SQL = f"""WITH {PANEL_CTE},{VERTICES_CTE},
+totals AS (SELECT a.zone_id, CAST(coalesce(sum(p.pickup_count), 0) AS BIGINT) AS total_pickups
+           FROM area a LEFT JOIN panel p ON p.zone_id = a.zone_id GROUP BY a.zone_id)
+SELECT CAST(t.zone_id AS INTEGER) AS zone_id, t.total_pickups,
+       CASE WHEN (SELECT max(total_pickups) FROM totals) > 0
+            THEN t.total_pickups / (SELECT max(total_pickups) FROM totals)::DOUBLE ELSE 0.0::DOUBLE END AS scaled,
+       c.x, c.y
+FROM totals t LEFT JOIN centroids c ON c.LocationID = t.zone_id"""
+
+CHECK_PANEL_SQL = f"""WITH {PANEL_CTE}
+SELECT rule, CAST(v AS BIGINT) AS violations, v = 0 AS passed FROM (
+  SELECT 'required_columns' AS rule, 0 AS v
+  UNION ALL SELECT 'no_negative_counts', (SELECT count(*) FROM panel WHERE pickup_count < 0 OR yellow_count < 0 OR green_count < 0)
+  UNION ALL SELECT 'first_hour', CASE WHEN (SELECT min(datetime_hour) FROM panel) = TIMESTAMP '2019-01-01 00:00:00' THEN 0 ELSE 1 END
+  UNION ALL SELECT 'last_hour', CASE WHEN (SELECT max(datetime_hour) FROM panel) = TIMESTAMP '2019-01-31 23:00:00' THEN 0 ELSE 1 END
+  UNION ALL SELECT 'dense', CASE WHEN (SELECT count(*) FROM panel)
+                                 = (SELECT count(DISTINCT zone_id) * count(DISTINCT datetime_hour) FROM panel) THEN 0 ELSE 1 END
+  UNION ALL SELECT 'unique_key', (SELECT count(*) FROM panel) - (SELECT count(*) FROM (SELECT DISTINCT zone_id, datetime_hour FROM panel))
+)"""
+
+CHECK_FORECAST_SQL = f"""WITH {SEASONAL_CTE}
+SELECT rule, CAST(v AS BIGINT) AS violations, v = 0 AS passed FROM (
+  SELECT 'no_negative' AS rule, (SELECT count(*) FROM seasonal WHERE predicted_demand < 0) AS v
+  UNION ALL SELECT 'no_null', (SELECT count(*) FROM seasonal WHERE predicted_demand IS NULL)
+  UNION ALL SELECT 'hours_24', CASE WHEN (SELECT count(DISTINCT datetime_hour) FROM seasonal) = 24 THEN 0 ELSE 1 END
+  UNION ALL SELECT 'zones_x_24', CASE WHEN (SELECT count(*) FROM seasonal) = (SELECT count(DISTINCT zone_id) * 24 FROM seasonal)
+                                      THEN 0 ELSE 1 END
+)"""
+
+CHECK_OD_SQL = f"""WITH {OD_CTE}
+SELECT rule, CAST(v AS BIGINT) AS violations, v = 0 AS passed FROM (
+  SELECT 'non_empty' AS rule, CASE WHEN (SELECT count(*) FROM enriched) = 0 THEN 1 ELSE 0 END AS v
+  UNION ALL SELECT 'distance_positive', (SELECT count(*) FROM enriched WHERE estimated_distance IS NULL OR estimated_distance <= 0)
+  UNION ALL SELECT 'duration_present', (SELECT count(*) FROM enriched WHERE estimated_od_duration_min IS NULL)
+  UNION ALL SELECT 'row_count_kept', abs((SELECT count(*) FROM enriched) - (SELECT count(*) FROM fhv_clean))
+)"""
+
+
+def _clean_rules(ds: str, metered: bool) -> str:
+    rows = [
+        f"SELECT '{ds}' AS dataset, 'non_empty' AS rule, CASE WHEN count(*) = 0 THEN 1 ELSE 0 END AS v FROM clean WHERE dataset = '{ds}'",
+        f"SELECT '{ds}', 'duration_positive', count(*) FILTER (WHERE duration_min IS NULL OR duration_min <= 0) FROM clean WHERE dataset = '{ds}'",
+        f"SELECT '{ds}', 'duration_max_180', count(*) FILTER (WHERE duration_min > 180) FROM clean WHERE dataset = '{ds}'",
+        f"SELECT '{ds}', 'pickup_from_start', count(*) FILTER (WHERE pickup_datetime < TIMESTAMP '2019-01-01 00:00:00') FROM clean WHERE dataset = '{ds}'",
+        f"SELECT '{ds}', 'pickup_before_end', count(*) FILTER (WHERE pickup_datetime >= TIMESTAMP '2019-02-01 00:00:00') FROM clean WHERE dataset = '{ds}'",
+    ]
+    if metered:
+        for rule, c in (("distance_positive", "trip_distance"), ("total_positive", "total_amount"), ("fare_positive", "fare_amount")):
+            rows.append(f"SELECT '{ds}', '{rule}', count(*) FILTER (WHERE {c} IS NULL OR {c} <= 0) FROM clean WHERE dataset = '{ds}'")
+    return "\n  UNION ALL ".join(rows)
+
+
+CHECK_CLEAN_TRIPS_SQL = f"""WITH {CLEAN_CTE}
+SELECT dataset, rule, CAST(v AS BIGINT) AS violations, v = 0 AS passed FROM (
+  {_clean_rules('yellow', True)}
+  UNION ALL {_clean_rules('green', True)}
+  UNION ALL {_clean_rules('fhv', False)}
+)"""
+
 REFERENCE_SQL = {
     "service_area_zones": SERVICE_AREA_ZONES_SQL,
     "standardize_trips": STANDARDIZED_TRIPS_SQL,
@@ -470,4 +650,17 @@ REFERENCE_SQL = {
     "pricing_summary": PRICING_SUMMARY_SQL,
     "zone_economics": ZONE_ECONOMICS_SQL,
     "pricing_sensitivity": PRICING_SENSITIVITY_SQL,
+    "dispatch_inputs": DISPATCH_INPUTS_SQL,
+    "top_demand_bases": TOP_DEMAND_BASES_SQL,
+    "allocate_vehicles": ALLOCATE_VEHICLES_SQL,
+    "allocation_summary": ALLOCATION_SUMMARY_SQL,
+    "allocate_fleet": ALLOCATE_FLEET_SQL,
+    "best_bases": BEST_BASES_SQL,
+    "base_assignment": BASE_ASSIGNMENT_SQL,
+    "explore_demand": EXPLORE_DEMAND_SQL,
+    "zone_demand_map": ZONE_DEMAND_MAP_SQL,
+    "check_panel": CHECK_PANEL_SQL,
+    "check_forecast": CHECK_FORECAST_SQL,
+    "check_od": CHECK_OD_SQL,
+    "check_clean_trips": CHECK_CLEAN_TRIPS_SQL,
 }
