@@ -46,11 +46,12 @@ def minutes_between(start, end) -> Column:
 
 
 def ts_literal(value: datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    """A timestamp_ntz literal built from text, so no time zone can shift it."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
 def date_literal(value: date) -> Column:
-    return F.lit(value).cast("date")
+    return F.lit(value.strftime("%Y-%m-%d")).cast("date")
 
 
 def round_half_even(c, digits: int) -> Column:
