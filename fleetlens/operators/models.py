@@ -57,10 +57,31 @@ def fit_demand_model(training: DataFrame, settings: Settings = DEFAULT) -> Pipel
     return _fit(pipeline, frame, [*DEMAND_FEATURES, "label"])
 
 
+def fit_demand_glm(training: DataFrame, settings: Settings = DEFAULT) -> PipelineModel:
+    """Poisson regression (log link) of hourly zone pickups, for when a count likelihood matters.
+
+    Zone and hour enter one-hot encoded; the other demand features enter as
+    numbers.  Predictions are expected counts, so never negative.
+    """
+    from pyspark.ml.feature import OneHotEncoder
+    from pyspark.ml.regression import GeneralizedLinearRegression
+
+    numeric = [c for c in DEMAND_FEATURES if c not in ("zone_id", "hour")]
+    frame = _cast_features(training, DEMAND_FEATURES).withColumn("label", F.col("pickup_count").cast("double"))
+    encoder = OneHotEncoder(inputCols=["zone_id", "hour"], outputCols=["zone_vec", "hour_vec"], handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=["zone_vec", "hour_vec", *numeric], outputCol="features", handleInvalid="keep")
+    glm = GeneralizedLinearRegression(
+        family="poisson", link="log", featuresCol="features", labelCol="label",
+        predictionCol="raw_prediction", maxIter=50, regParam=1e-4,
+    )
+    return _fit(Pipeline(stages=[encoder, assembler, glm]), frame, [*DEMAND_FEATURES, "label"])
+
+
 def predict_clipped(model: PipelineModel, frame: DataFrame, features: list[str], out: str = "prediction") -> DataFrame:
     """Model output raised to at least 0, added as ``out``."""
     scored = model.transform(_cast_features(frame, features))
-    return scored.withColumn(out, F.greatest(F.col("raw_prediction"), F.lit(0.0))).drop("features", "raw_prediction")
+    helper = [c for c in ("features", "raw_prediction", "zone_vec", "hour_vec") if c in scored.columns]
+    return scored.withColumn(out, F.greatest(F.col("raw_prediction"), F.lit(0.0))).drop(*helper)
 
 
 def fit_fare_model(training: DataFrame, settings: Settings = DEFAULT) -> PipelineModel:

@@ -168,6 +168,8 @@ class TripFlow:
     @cached_property
     def demand_model(self):
         train = forecast.training_rows(self.lagged, self.settings)
+        if self.settings.demand_model_kind == "poisson_glm":
+            return models.fit_demand_glm(train, self.settings)
         return models.fit_demand_model(train, self.settings)
 
     @cached_property

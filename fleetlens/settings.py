@@ -85,7 +85,8 @@ class Settings:
     # Refuse an exact base search over more candidate sets than this.
     max_base_combinations: int = 50_000_000
 
-    # Demand model (boosted trees) and fare model sizes.
+    # Demand model: "gbt" (boosted trees) or "poisson_glm"; model sizes.
+    demand_model_kind: str = "gbt"
     demand_model_iterations: int = 25
     fare_model_iterations: int = 25
     model_max_depth: int = 5

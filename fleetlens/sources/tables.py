@@ -14,10 +14,22 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table (a Parquet file or folder) with its declared schema."""
+    """Read one raw table (a Parquet file, folder or glob) with its declared schema."""
     return spark.read.schema(RAW_TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_csv_table(spark: SparkSession, path: str, name: str, null_markers: tuple[str, ...] = ("",)) -> DataFrame:
+    """Read a raw table exported as CSV with a header, using its declared schema.
+
+    A byte-order mark at the start is accepted.  Values listed in
+    ``null_markers`` become NULL; other text such as ``N/A`` stays text.
+    """
+    reader = spark.read.schema(RAW_TABLES[name]).option("header", True).option("mode", "PERMISSIVE")
+    for marker in null_markers:
+        reader = reader.option("nullValue", marker)
+    return reader.csv(path)
+
+
 class TripInputs:
     """The raw tables of one dataset folder, read lazily and at most once each.
 
