@@ -44,6 +44,7 @@ def test_kmeans_is_a_local_optimum(spark, sf0001):
 
 
 def test_csv_zone_lookup_with_bom_and_na(spark):
+    # A zone lookup export made up for the test.
     path = os.path.join(tempfile.mkdtemp(prefix="fleetlens-csv-"), "zones.csv")
     with open(path, "w", encoding="utf-8-sig") as fh:
         fh.write("LocationID,Borough,Zone,service_zone\n1,Kingsbay,One,Boro Zone\n2,Unknown,N/A,N/A\n3,,,\n")

@@ -11,6 +11,7 @@ from fleetlens.operators import allocation, cleaning, forecast, location, od, pr
 from fleetlens.settings import DEFAULT
 from fleetlens.sources.schemas import FHV_TRIPS, TAXI_ZONES, YELLOW_TRIPS
 
+# Zones, trips and readings below are made up for the tests.
 ZONES = [(1, "Kingsbay", "One", "Boro Zone"), (2, "KINGSBAY", "Two", "Boro Zone"), (3, "Northvale", "Three", "Yellow Zone"),
          (4, None, None, None)]
 

@@ -27,6 +27,7 @@ def greedy(zones, n):
     return vehicles
 
 
+# Zone demand, profit and travel times are generated, made up for the tests.
 zone_rows = st.lists(
     st.tuples(
         st.integers(min_value=1, max_value=60),
