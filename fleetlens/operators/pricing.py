@@ -8,6 +8,8 @@ trip volume.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,31 +97,38 @@ def _unit_hash(seed: int, cols: list[str]) -> Column:
     return F.xxhash64(F.lit(seed), *cols).cast("double") / F.lit(2.0**64) + F.lit(0.5)
 
 
-def sample_fare_trips(frame: DataFrame, settings: Settings = DEFAULT, size: int | None = None) -> DataFrame:
+def sample_fare_trips(
+    frame: DataFrame,
+    settings: Settings = DEFAULT,
+    size: int | None = None,
+    store: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Exactly ``min(size, rows)`` rows drawn without replacement, labelled 'train'/'valid'.
 
-    Rows are ranked by a seeded hash of their content.  A first pass keeps the
-    rows whose hash lies below a threshold sized from the row count, so the
-    exact ordered top-k runs over about ``size`` rows, not over the whole
-    table.  The threshold is widened if too few rows survive.  The holdout
-    label comes from a second seeded hash, about ``fare_holdout_share`` of rows.
+    Rows are ranked by a seeded hash of their content.  Only rows whose hash
+    lies below a threshold sized from the row count (with a wide margin) enter
+    the exact ordered top-k, so it runs over about ``size`` rows, never the
+    whole table.  ``store`` (for example a write to shared storage) receives
+    the sample; its size is then checked on the stored rows, and the threshold
+    is widened in the rare case that too few rows passed it.  The holdout label
+    comes from a second seeded hash, about ``fare_holdout_share`` of rows.
     """
     size = settings.fare_sample_size if size is None else size
     cols = frame.columns
     keyed = frame.withColumn("_draw", _unit_hash(settings.seed, cols))
-    total = frame.count()
-    if total <= size:
-        drawn = keyed
-    else:
-        share = min(1.0, size / total * 1.05 + 1000.0 / total)
-        while True:
-            candidates = keyed.where(F.col("_draw") < F.lit(share))
-            if share >= 1.0 or candidates.count() >= size:
-                break
-            share = min(1.0, share * 1.5)
-        drawn = candidates.orderBy("_draw", *cols).limit(size)
     part = F.when(_unit_hash(settings.seed + 1, cols) < F.lit(settings.fare_holdout_share), "valid").otherwise("train")
-    return drawn.withColumn("part", part).drop("_draw")
+    total = frame.count()
+    share = 1.0 if total <= size else min(1.0, size / total * 1.05 + 1000.0 / total)
+    while True:
+        if share >= 1.0 and total <= size:
+            drawn = keyed
+        else:
+            drawn = keyed.where(F.col("_draw") < F.lit(share)).orderBy("_draw", *cols).limit(size)
+        out = drawn.withColumn("part", part).drop("_draw")
+        out = store(out) if store is not None else out
+        if share >= 1.0 or out.count() >= min(size, total):
+            return out
+        share = min(1.0, share * 1.5)
 
 
 def price_expression(

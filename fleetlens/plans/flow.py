@@ -263,7 +263,9 @@ class TripFlow:
     @cached_property
     def fare_sample(self) -> DataFrame:
         """The seeded fare sample, stored once; its size is capped by ``fare_sample_size``."""
-        return self._materialize(pricing.sample_fare_trips(self.fare_training, self.settings), "fare_sample")
+        return pricing.sample_fare_trips(
+            self.fare_training, self.settings, store=lambda df: self._materialize(df, "fare_sample")
+        )
 
     @cached_property
     def fare_model(self):
