@@ -20,3 +20,19 @@ def test_stage_tables_are_written_whole(spark, sf0001):
     # Cleaned trips are partitioned by pickup date, all inside the study month.
     dates = spark.read.parquet(f"{out}/clean_green").agg(F.min("pickup_date"), F.max("pickup_date")).first()
     assert str(dates[0]) >= "2019-01-01" and str(dates[1]) <= "2019-01-31"
+
+
+def test_publish_results_manifest(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="fleetlens-published-")
+    manifest = {r.table: r.n_rows for r in jobs.publish_results(spark, sf0001, out).collect()}
+    zones = jobs.service_area_zones(spark, sf0001).count()
+    fhv = {r.dataset: r.clean_rows for r in jobs.cleaning_report(spark, sf0001).collect()}["fhv"]
+    assert manifest == {
+        "demand_forecast": zones * 24,
+        "fhv_pricing": fhv,
+        "vehicle_allocation": zones,
+        "base_scenarios": 4,
+        "base_assignment": zones,
+        "selected_bases": 3,
+        "sensitivity": 16,
+    }
