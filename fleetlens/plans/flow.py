@@ -16,14 +16,13 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.quantiles import global_median
 from fleetlens.operators import (
     allocation,
     cleaning,
-    exploration,
     features,
     forecast,
     location,
@@ -344,7 +343,7 @@ class TripFlow:
 
         kmeans = self.kmeans_bases.select(
             F.lit("geographic_kmeans_3").alias("scenario"),
-            F.row_number().over(_by("base_id")).cast("int").alias("pos"),
+            F.row_number().over(Window.orderBy("base_id")).cast("int").alias("pos"),
             "base_id",
         )
         return (
@@ -431,8 +430,3 @@ SELECTED_BASE_NOTE = (
     "Chosen by exact weighted p-median over noon demand; confirm site availability and access before use."
 )
 
-
-def _by(col: str):
-    from pyspark.sql import Window
-
-    return Window.orderBy(col)

@@ -17,14 +17,12 @@ from fleetlens.operators import (
     cleaning,
     exploration,
     forecast,
-    location,
     models,
     od,
     panel,
     pricing,
     profiling,
     quality,
-    weather,
 )
 from fleetlens.operators.features import feature_summary as _feature_summary
 from fleetlens.plans.flow import TripFlow

@@ -3,13 +3,12 @@
 import math
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.functions.metrics import mae, rmse, smape
 from fleetlens.operators import allocation, cleaning, forecast, location, od, pricing, profiling, weather
 from fleetlens.settings import DEFAULT
-from fleetlens.sources.schemas import FHV_TRIPS, TAXI_ZONES, YELLOW_TRIPS
+from fleetlens.sources.schemas import TAXI_ZONES, YELLOW_TRIPS
 
 # Zones, trips and readings below are made up for the tests.
 ZONES = [(1, "Kingsbay", "One", "Boro Zone"), (2, "KINGSBAY", "Two", "Boro Zone"), (3, "Northvale", "Three", "Yellow Zone"),
