@@ -617,6 +617,79 @@ SELECT dataset, rule, CAST(v AS BIGINT) AS violations, v = 0 AS passed FROM (
   UNION ALL {_clean_rules('fhv', False)}
 )"""
 
+BLEND_CTE = f"""{BASELINES_CTE},
+weights AS (SELECT range / 10.0::DOUBLE AS w FROM range(0, 11)),
+scored AS (
+  SELECT w.w, avg(abs(c.actual - (w.w * c.zone_hour_mean + (1.0::DOUBLE - w.w) * c.zone_weekday_hour_mean))) AS mae
+  FROM clipped c CROSS JOIN weights w GROUP BY w.w
+),
+chosen AS (SELECT w AS weight, mae FROM scored ORDER BY mae, (w <> 1.0), w LIMIT 1),
+blended AS (
+  SELECT c.zone_id, c.datetime_hour, c.actual, c.zone_hour_mean AS model,
+         ch.weight * c.zone_hour_mean + (1.0::DOUBLE - ch.weight) * c.zone_weekday_hour_mean AS p
+  FROM clipped c CROSS JOIN chosen ch
+)"""
+
+BLEND_SEARCH_SQL = f"WITH {BLEND_CTE} SELECT weight, mae FROM chosen"
+
+BLEND_METRICS_SQL = f"""WITH {BLEND_CTE},
+board AS (
+  SELECT avg(abs(actual - zone_hour_mean)) AS m FROM clipped
+  UNION ALL SELECT avg(abs(actual - zone_weekday_hour_mean)) FROM clipped
+  UNION ALL SELECT avg(abs(actual - recent_week_same_hour)) FROM clipped
+)
+SELECT *, MAE <= best_baseline_MAE AS beats_best_baseline FROM (
+  SELECT {_errors('p')}, (SELECT min(m) FROM board) AS best_baseline_MAE,
+         avg(abs(actual - model)) AS model_only_MAE,
+         (SELECT weight FROM chosen) AS model_weight, 1.0::DOUBLE - (SELECT weight FROM chosen) AS baseline_weight
+  FROM blended
+)"""
+
+ACTUAL_VS_PREDICTED_SQL = f"""WITH {BLEND_CTE}
+SELECT datetime_hour, CAST(sum(actual) AS BIGINT) AS actual, sum(p) AS predicted FROM blended GROUP BY datetime_hour"""
+
+_SENSITIVITY_SIZES = [25, 50, 75, 100, 150, 200, 250]
+
+FLEET_SENSITIVITY_SQL = f"""WITH {_allocation_cte(_SENSITIVITY_SIZES)}
+SELECT 'N=' || CAST(p.vehicle_count AS VARCHAR) AS parameter,
+       sum(least(p.served, d.predicted_demand_12pm) * d.avg_revenue) AS estimated_incremental_revenue,
+       sum(least(p.served, d.predicted_demand_12pm) * d.avg_profit) AS estimated_incremental_profit
+FROM plans p JOIN dispatch d USING (zone_id) GROUP BY p.vehicle_count"""
+
+RUN_SENSITIVITY_SQL = f"""WITH {_allocation_cte(_SENSITIVITY_SIZES)}
+""" + "\nUNION ALL\n".join(
+    f"SELECT 'pricing_parameters' AS analysis_type, 'minimum_profit_rate={m},discount_rate={d}' AS parameter, "
+    f"avg({_price(m, d)}) FILTER (WHERE estimated_cost IS NOT NULL) AS avg_fhv_price, "
+    f"avg(({_price(m, d)} - estimated_cost) / estimated_cost) FILTER (WHERE estimated_cost IS NOT NULL) AS avg_profit_rate, "
+    "CAST(NULL AS DOUBLE) AS estimated_incremental_revenue, CAST(NULL AS DOUBLE) AS estimated_incremental_profit "
+    "FROM priced"
+    for m, d in _GRID
+) + """
+UNION ALL
+SELECT 'vehicle_count', 'N=' || CAST(p.vehicle_count AS VARCHAR), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE),
+       sum(least(p.served, d.predicted_demand_12pm) * d.avg_revenue),
+       sum(least(p.served, d.predicted_demand_12pm) * d.avg_profit)
+FROM plans p JOIN dispatch d USING (zone_id) GROUP BY p.vehicle_count"""
+
+CHECK_ALLOCATION_SQL = f"""WITH {_allocation_cte([50, 100, 200])}
+SELECT plan, rule, CAST(v AS BIGINT) AS violations, v = 0 AS passed FROM (
+  SELECT 'vehicles_N' || CAST(vehicle_count AS VARCHAR) AS plan, 'non_negative' AS rule,
+         count(*) FILTER (WHERE vehicles IS NULL OR vehicles < 0) AS v FROM plans GROUP BY vehicle_count
+  UNION ALL
+  SELECT 'vehicles_N' || CAST(vehicle_count AS VARCHAR), 'sums_to_N', abs(coalesce(sum(vehicles), 0) - vehicle_count)
+  FROM plans GROUP BY vehicle_count
+)"""
+
+CHECK_PRICING_SQL = f"""WITH {PRICED_CTE}
+SELECT rule, CAST(v AS BIGINT) AS violations, v = 0 AS passed FROM (
+  SELECT 'not_null:taxi_reference_price' AS rule, (SELECT count(*) FROM priced WHERE taxi_reference_price IS NULL) AS v
+  UNION ALL SELECT 'not_null:estimated_cost', (SELECT count(*) FROM priced WHERE estimated_cost IS NULL)
+  UNION ALL SELECT 'not_null:fhv_price', (SELECT count(*) FROM priced WHERE fhv_price IS NULL)
+  UNION ALL SELECT 'not_null:estimated_profit', (SELECT count(*) FROM priced WHERE estimated_profit IS NULL)
+  UNION ALL SELECT 'price_positive', (SELECT count(*) FROM priced WHERE fhv_price <= 0)
+  UNION ALL SELECT 'row_count_kept', abs((SELECT count(*) FROM priced) - (SELECT count(*) FROM enriched))
+)"""
+
 REFERENCE_SQL = {
     "service_area_zones": SERVICE_AREA_ZONES_SQL,
     "standardize_trips": STANDARDIZED_TRIPS_SQL,
@@ -663,4 +736,11 @@ REFERENCE_SQL = {
     "check_forecast": CHECK_FORECAST_SQL,
     "check_od": CHECK_OD_SQL,
     "check_clean_trips": CHECK_CLEAN_TRIPS_SQL,
+    "blend_search": BLEND_SEARCH_SQL,
+    "blend_metrics": BLEND_METRICS_SQL,
+    "actual_vs_predicted": ACTUAL_VS_PREDICTED_SQL,
+    "fleet_sensitivity": FLEET_SENSITIVITY_SQL,
+    "run_sensitivity": RUN_SENSITIVITY_SQL,
+    "check_allocation": CHECK_ALLOCATION_SQL,
+    "check_pricing": CHECK_PRICING_SQL,
 }
