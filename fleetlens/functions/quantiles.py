@@ -6,7 +6,8 @@ partial maps through one task.  Here rows are first counted per (group,
 measure, value): that shuffle is keyed by the value too, so a hot group is
 spread over many tasks, and repeated values collapse map-side.  The exact
 median is then a frequency-weighted ``percentile`` over at most one row per
-distinct value, with the same interpolation as ``median``.
+distinct value, with the same interpolation as ``median``; all measures of a
+group are finished in that one aggregation.
 """
 
 from __future__ import annotations
@@ -30,14 +31,14 @@ def grouped_medians(df: DataFrame, keys: list[str], measures: dict[str, str], co
         ).alias("mv"),
     ).select(*keys, F.col("mv.m").alias("m"), F.col("mv.v").alias("v"))
     counted = long.groupBy(*keys, "m", "v").agg(F.count(F.lit(1)).alias("n"))
-    per_measure = counted.groupBy(*keys, "m").agg(
-        F.percentile(F.col("v"), 0.5, F.col("n")).alias("median"),
-        F.sum("n").alias("rows"),
-    )
-    aggs = [F.max(F.when(F.col("m") == i, F.col("median"))).alias(name) for i, name in enumerate(names)]
+    # One aggregation per group reads all measures' value counts: a measure's
+    # median sees only its own rows, the rest are NULL and skipped.
+    aggs = [
+        F.percentile(F.when(F.col("m") == i, F.col("v")), 0.5, F.col("n")).alias(name) for i, name in enumerate(names)
+    ]
     if count_name:
-        aggs.insert(0, F.max(F.when(F.col("m") == 0, F.col("rows"))).alias(count_name))
-    return per_measure.groupBy(*keys).agg(*aggs)
+        aggs.insert(0, F.sum(F.when(F.col("m") == 0, F.col("n"))).alias(count_name))
+    return counted.groupBy(*keys).agg(*aggs)
 
 
 def global_median(df: DataFrame, column: str) -> DataFrame:

@@ -236,3 +236,18 @@ def test_fhv_null_destination_keeps_row_with_null_estimates(spark):
     )
     rows = od.enrich_fhv_trips(trips, ref).collect()
     assert len(rows) == 1 and rows[0].estimated_distance is None and rows[0].distance_source is None
+
+
+def test_grouped_medians_match_builtin_median(spark):
+    from fleetlens.functions.quantiles import global_median, grouped_medians
+
+    # Made-up values: a hot group with many repeats, NULLs, an all-NULL measure
+    # in one group, an even-sized group (interpolated median) and a single row.
+    rows = [(1, float(i % 7), float(i % 3) if i % 5 else None) for i in range(300)]
+    rows += [(2, 1.0, None), (2, 4.0, None), (2, 2.0, None), (2, 10.0, None)]
+    rows += [(3, 5.5, 2.5), (None, 3.0, 1.0), (None, None, None)]
+    df = spark.createDataFrame(rows, "g int, a double, b double")
+    got = grouped_medians(df, ["g"], {"ma": "a", "mb": "b"}, count_name="n")
+    want = df.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.median("a").alias("ma"), F.median("b").alias("mb"))
+    assert sorted(got.select("g", "n", "ma", "mb").collect(), key=str) == sorted(want.collect(), key=str)
+    assert global_median(df, "a").first()["median"] == df.agg(F.median("a")).first()[0]
