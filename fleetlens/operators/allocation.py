@@ -78,12 +78,13 @@ def allocation_plans(inputs: DataFrame, fleet_sizes, settings: Settings = DEFAUL
         *[F.count_if(F.col("slot_rank") <= n).alias(f"v{n}") for n in sizes],
         *[F.sum(F.when(F.col("slot_rank") <= n, F.col("served")).otherwise(0.0)).alias(f"s{n}") for n in sizes],
     )
-    placed = slots.agg(*[F.count_if(F.col("slot_rank") <= n).alias(f"t{n}") for n in sizes])
+    # Vehicles placed per fleet size, all in one scalar subquery.
+    placed = slots.agg(F.struct(*[F.count_if(F.col("slot_rank") <= n).alias(f"t{n}") for n in sizes])).scalar()
     first_zone = inputs.agg(F.min("zone_id")).scalar()
     zones = inputs.select("zone_id").join(per_zone, "zone_id", "left")
     plans = []
     for n in sizes:
-        spare = F.lit(n) - placed.select(f"t{n}").scalar()
+        spare = F.lit(n) - placed[f"t{n}"]
         vehicles = F.coalesce(F.col(f"v{n}"), F.lit(0).cast("bigint")) + F.when(
             F.col("zone_id") == first_zone, spare
         ).otherwise(0)
