@@ -44,10 +44,11 @@ def _with_time_and_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
     per_hour = timed.groupBy("datetime_hour").agg(F.count(F.lit(1)).alias("n_trips")).join(
         hourly, "datetime_hour", "left"
     )
+    # All measures' medians in one scalar subquery: one pass over the trips.
     medians = per_hour.agg(
-        *[F.percentile(F.col(m), 0.5, F.col("n_trips")).alias(m) for m in MEASURES]
-    )
-    fills = {m: F.coalesce(F.col(m), medians.select(m).scalar()) for m in MEASURES}
+        F.struct(*[F.percentile(F.col(m), 0.5, F.col("n_trips")).alias(m) for m in MEASURES])
+    ).scalar()
+    fills = {m: F.coalesce(F.col(m), medians[m]) for m in MEASURES}
     return joined.withColumns(fills)
 
 
