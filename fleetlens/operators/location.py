@@ -54,7 +54,7 @@ def best_bases(matrix: DataFrame, weights: DataFrame, settings: Settings = DEFAU
             f"exact search over {math.comb(n, p)} base sets exceeds max_base_combinations="
             f"{settings.max_base_combinations}"
         )
-    table = broadcast_if_bounded(vectors.select("idx", "base_id", "v"))
+    table = broadcast_if_bounded(vectors.select("idx", "base_id", "v"), rows=n)
     sets = table.select(F.array("idx").alias("ids"), F.array("base_id").alias("bases"), F.col("v").alias("best"))
     for step in range(1, p):
         last = F.element_at("ids", -1)
