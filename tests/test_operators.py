@@ -251,3 +251,17 @@ def test_grouped_medians_match_builtin_median(spark):
     want = df.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.median("a").alias("ma"), F.median("b").alias("mb"))
     assert sorted(got.select("g", "n", "ma", "mb").collect(), key=str) == sorted(want.collect(), key=str)
     assert global_median(df, "a").first()["median"] == df.agg(F.median("a")).first()[0]
+
+
+def test_broadcast_only_within_the_row_bound(spark):
+    from fleetlens.functions.joins import broadcast_if_bounded
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    df = spark.range(10)
+    assert hinted(broadcast_if_bounded(df, max_rows=10))
+    assert not hinted(broadcast_if_bounded(df, max_rows=9))
+    # A count the caller already took decides without another pass.
+    assert hinted(broadcast_if_bounded(df, max_rows=9, rows=5))
+    assert not hinted(broadcast_if_bounded(df, max_rows=100, rows=101))
