@@ -459,17 +459,20 @@ def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
         "estimated_incremental_profit"
     )
     bases = f.best_bases.agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list("base_id")), lambda x: x.cast("string")), ";").alias("ids"),
-        F.first("cost").alias("cost"),
-    )
+        F.struct(
+            F.array_join(F.transform(F.array_sort(F.collect_list("base_id")), lambda x: x.cast("string")), ";").alias("ids"),
+            F.first("cost").alias("cost"),
+        )
+    ).scalar()
+    prices = summary.select(F.struct("avg_fhv_price", "avg_estimated_profit_rate")).scalar()
     return f.seasonal_forecast.agg(F.count(F.lit(1)).alias("forecast_rows")).select(
         "forecast_rows",
         f.standin_blend_metrics.select("MAE").scalar().alias("blend_MAE"),
-        summary.select("avg_fhv_price").scalar().alias("avg_fhv_price"),
-        summary.select("avg_estimated_profit_rate").scalar().alias("avg_estimated_profit_rate"),
+        prices["avg_fhv_price"].alias("avg_fhv_price"),
+        prices["avg_estimated_profit_rate"].alias("avg_estimated_profit_rate"),
         profit.agg(F.first("estimated_incremental_profit")).scalar().alias("profit_N100"),
-        bases.select("ids").scalar().alias("optimal_base_ids"),
-        bases.select("cost").scalar().alias("optimal_cost"),
+        bases["ids"].alias("optimal_base_ids"),
+        bases["cost"].alias("optimal_cost"),
         F.lit(4).alias("scenario_count"),
     )
 

@@ -36,3 +36,19 @@ def test_publish_results_manifest(spark, sf0001):
         "selected_bases": 3,
         "sensitivity": 16,
     }
+
+
+def test_headline_kpis_agree_with_their_source_tables(spark, sf0001):
+    kpi = jobs.headline_kpis(spark, sf0001).collect()
+    assert len(kpi) == 1
+    row = kpi[0]
+    assert row.forecast_rows == jobs.seasonal_forecast(spark, sf0001).count()
+    pricing = jobs.pricing_summary(spark, sf0001).first()
+    assert row.avg_fhv_price == pricing.avg_fhv_price
+    assert row.avg_estimated_profit_rate == pricing.avg_estimated_profit_rate
+    bases = jobs.best_bases(spark, sf0001).collect()
+    assert row.optimal_base_ids == ";".join(str(i) for i in sorted(b.base_id for b in bases))
+    assert row.optimal_cost == bases[0].cost
+    summary = {r.vehicle_count: r.estimated_incremental_profit for r in jobs.allocation_summary(spark, sf0001).collect()}
+    assert row.profit_N100 == summary[100]
+    assert row.scenario_count == jobs.locate_bases(spark, sf0001).count()
