@@ -52,3 +52,27 @@ def test_headline_kpis_agree_with_their_source_tables(spark, sf0001):
     summary = {r.vehicle_count: r.estimated_incremental_profit for r in jobs.allocation_summary(spark, sf0001).collect()}
     assert row.profit_N100 == summary[100]
     assert row.scenario_count == jobs.locate_bases(spark, sf0001).count()
+
+
+def test_approximate_pair_medians_split_each_pair_in_half(spark, sf0001):
+    from fleetlens.plans.flow import TripFlow
+
+    approx = jobs.od_medians_approx(spark, sf0001)
+    exact = jobs.od_medians(spark, sf0001)
+    assert approx.count() == exact.count()
+    trips = TripFlow(spark, sf0001).metered_clean
+    pair = ["PULocationID", "DOLocationID"]
+    joined = trips.join(approx, pair)
+    sides = joined.groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("trip_distance") < F.col("historical_distance")).alias("below_d"),
+        F.count_if(F.col("trip_distance") > F.col("historical_distance")).alias("above_d"),
+        F.count_if(F.col("duration_min") < F.col("historical_duration")).alias("below_t"),
+        F.count_if(F.col("duration_min") > F.col("historical_duration")).alias("above_t"),
+    )
+    # Each pair's value is a middle element: at most half the trips on either side.
+    bad = sides.where(
+        (2 * F.greatest("below_d", "above_d", "below_t", "above_t") > F.col("n"))
+    ).count()
+    assert bad == 0
+    assert sides.where(F.col("n") >= 3).count() > 0
