@@ -76,3 +76,23 @@ def test_approximate_pair_medians_split_each_pair_in_half(spark, sf0001):
     ).count()
     assert bad == 0
     assert sides.where(F.col("n") >= 3).count() > 0
+
+
+def test_random_bases_are_distinct_area_zones_fixed_by_the_seed(spark, sf0001):
+    first = [(r["rank"], r.zone_id) for r in jobs.random_bases(spark, sf0001).orderBy("rank").collect()]
+    again = [(r["rank"], r.zone_id) for r in jobs.random_bases(spark, sf0001).orderBy("rank").collect()]
+    assert first == again
+    assert [rank for rank, _ in first] == [1, 2, 3]
+    ids = [z for _, z in first]
+    assert ids == sorted(set(ids))
+    area = {r.zone_id for r in jobs.service_area_zones(spark, sf0001).collect()}
+    assert set(ids) <= area
+
+
+def test_quality_report_gathers_every_check_consistently(spark, sf0001):
+    report = jobs.quality_report(spark, sf0001)
+    rows = report.collect()
+    checks = {r.check for r in rows}
+    assert {"check_clean_trips", "check_panel", "check_forecast", "check_bases"} <= checks
+    for r in rows:
+        assert r.rule and r.passed == (r.violations == 0), r
