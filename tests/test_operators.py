@@ -265,3 +265,31 @@ def test_broadcast_only_within_the_row_bound(spark):
     # A count the caller already took decides without another pass.
     assert hinted(broadcast_if_bounded(df, max_rows=9, rows=5))
     assert not hinted(broadcast_if_bounded(df, max_rows=100, rows=101))
+
+
+def test_weather_source_takes_one_whole_table(spark):
+    defaults = weather.weather_defaults(spark)
+    n_hours = defaults.count()
+    # Made-up observed readings: a constant for every hour of the weather period.
+    observed = defaults.select(
+        "datetime_hour",
+        F.lit(40.0).alias("temperature"),
+        F.lit(0.0).alias("precipitation"),
+        F.lit(0).alias("snow_indicator"),
+        F.lit(5.0).alias("wind_speed"),
+        F.lit(9.0).alias("visibility"),
+        F.lit(weather.OBSERVED_SOURCE).alias("weather_source"),
+    )
+    full = weather.choose_weather_source(observed, defaults)
+    assert full.count() == n_hours
+    assert {r.weather_source for r in full.select("weather_source").distinct().collect()} == {weather.OBSERVED_SOURCE}
+
+    # One missing hour, or one null measure, makes the whole defaults table win.
+    gap = observed.where(F.col("datetime_hour") != F.col("datetime_hour").cast("date").cast("timestamp_ntz"))
+    holed = observed.withColumn(
+        "wind_speed", F.when(F.hour("datetime_hour") == 3, F.lit(None).cast("double")).otherwise(F.col("wind_speed"))
+    )
+    for incomplete in (gap, holed):
+        chosen = weather.choose_weather_source(incomplete, defaults)
+        assert chosen.count() == n_hours
+        assert {r.weather_source for r in chosen.select("weather_source").distinct().collect()} == {weather.DEFAULT_SOURCE}
