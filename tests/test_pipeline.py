@@ -96,3 +96,19 @@ def test_quality_report_gathers_every_check_consistently(spark, sf0001):
     assert {"check_clean_trips", "check_panel", "check_forecast", "check_bases"} <= checks
     for r in rows:
         assert r.rule and r.passed == (r.violations == 0), r
+
+
+def test_map_layers_follow_their_plans(spark, sf0001):
+    layer = jobs.allocation_map(spark, sf0001).collect()
+    assert sum(r.vehicles for r in layer) == 100
+    assert max(r.scaled for r in layer) == 1.0 and min(r.scaled for r in layer) >= 0.0
+    assert len({r.zone_id for r in layer}) == len(layer) == jobs.dispatch_inputs(spark, sf0001).count()
+
+    bases = {r.base_id for r in jobs.best_bases(spark, sf0001).collect()}
+    rows = jobs.base_map(spark, sf0001).collect()
+    assert {r.assigned_base_id for r in rows} == bases
+    assert len(rows) == jobs.base_assignment(spark, sf0001).count()
+    # Each row's base point is the point of its assigned base zone.
+    points = {r.zone_id: (r.x, r.y) for r in rows}
+    for r in rows:
+        assert (r.base_x, r.base_y) == points[r.assigned_base_id]
