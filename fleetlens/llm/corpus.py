@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ from fleetlens.plans.workspace import run_folder
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_SPACE = " \t\n\x0b\x0c\r"
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
 _package = tempfile.TemporaryDirectory(prefix="fleetlens-")
@@ -61,3 +64,26 @@ def blocks(texts: Sequence[bytes], limit: int = 4 << 20) -> Iterator[tuple[int,
         size += len(text) + 1
     if start < len(texts):
         yield start, len(texts)
+
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """A bijective scrambling of 64-bit numbers."""
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
+class SpanHashes:
+    """Hashes of any stretches of a byte string, given a 64-bit code for each byte.
+
+    Byte i counts with the factor ``_ODD ** i``; a stretch's sum is shifted back to
+    its start, so equal stretches have equal hashes wherever they stand.
+    """
+
+    def __init__(self, codes: np.ndarray):
+        powers = np.cumprod(np.full(len(codes), _ODD))
+        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * powers)))
+        self.shifts = np.cumprod(np.full(len(codes) + 1, _ODD_INVERSE))
+
+    def __call__(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.shifts[starts])

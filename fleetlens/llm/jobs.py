@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import kdtree, lines, tokens, urls, warc
+from fleetlens.llm import contamination, jaccard, kdtree, lines, pieces, suffixes, tokens, toxicity, urls, warc
 from fleetlens.plans.workspace import run_folder
 
 URL_RULES = (
@@ -24,6 +24,10 @@ URL_RULES = (
 )
 
 
+# The last one is what documents are judged by; earlier ones inform it.
+TOXICITY_CATEGORIES = ("junk", "toxic")
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
@@ -32,12 +36,42 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the bytes that earlier documents already hold, and a digest of the rest."""
+    found = suffixes.repeated_passages(table(spark, data_dir, "documents"))
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        size.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its shingles and the smallest document that near copies connect it with."""
+    return jaccard.near_copies(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its lines, how many of them other documents repeat, and a digest of the rest."""
     kept = lines.without_repeated_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand labels as categories: junk (low quality) and toxic."""
+    return table(spark, data_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the probabilities of each category, and whether it counts as toxic."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    chain = toxicity.fit_chain(docs, toxicity_labels(spark, data_dir), TOXICITY_CATEGORIES)
+    return toxicity.toxic_documents(docs, chain).drop("text")
+
+
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as web archives, read them back and list their records."""
     path = run_folder(spark, "archives")
@@ -53,6 +87,14 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its piece ids, and how many characters they decode to."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    model = pieces.SentencePieces(spark, tokenizer_file("piece_bpe_32k.model"))
+    encoded = model.encode(docs).select("doc_id", F.size("pieces").alias("n_pieces"), "pieces")
+    return encoded.withColumn("decoded_chars", F.char_length(model.decode(F.col("pieces"))))
+
+
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its address."""
     return urls.judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
@@ -71,3 +113,10 @@ def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     counts = tokens.token_counts(spark, tokenizer_file("word_bpe_49k.json"), F.col("text"))
     return docs.select("doc_id", counts.alias("counts")).select("doc_id", "counts.*")
+
+
+def find_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds passages of benchmark items, with the items."""
+    found = contamination.leaks(spark, table(spark, data_dir, "benchmark"), F.col("text"))
+    docs = table(spark, data_dir, "documents").select("doc_id", F.explode(found).alias("leak"))
+    return docs.select("doc_id", "leak.*")

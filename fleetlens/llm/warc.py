@@ -110,10 +110,12 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 1000, archive_b
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
     keys = stored(rows.select("page_id", "digest", F.octet_length("payload").cast("long").alias("payload_bytes")), "payload-keys")
     total = keys.agg(F.sum("payload_bytes")).first()[0] or 0
-    repeats = revisits(keys, min_bytes).toDF("_page", "_digest", "refers_to")
-    met = rows.join(repeats, (F.col("page_id") == F.col("_page")) & (F.col("digest") == F.col("_digest")), "left")
-    dealt = met.repartition(total // archive_bytes + 1, F.xxhash64("page_id", "digest"))
-    frames = dealt.select("page_id", "url", "payload", "digest", "refers_to").mapInArrow(_frames(256 << 10, dictionary_bytes), "frame binary")
+    n_archives = total // archive_bytes + 1
+    # Both sides dealt out alike, so the join moves each payload once.
+    dealt = rows.repartition(n_archives, "page_id", "digest")
+    repeats = revisits(keys, min_bytes).repartition(n_archives, "page_id", "digest")
+    met = dealt.join(repeats.hint("shuffle_hash"), ["page_id", "digest"], "left")
+    frames = met.select("page_id", "url", "payload", "digest", "refers_to").mapInArrow(_frames(256 << 10, dictionary_bytes), "frame binary")
     frames.select(F.col("frame").cast("string")).write.option("lineSep", EMPTY_FRAME).text(path)
 
 
