@@ -44,6 +44,8 @@ class Pieces:
         self.ids = {source.id_to_piece(i): i for i in plain}
         self.scores = {piece: source.get_score(i) for piece, i in self.ids.items()}
         self.bytes = {int(source.id_to_piece(i)[3:5], 16): i for i in ids if source.is_byte(i)}
+        # All beginnings of pieces, so that a search ends where no piece goes on.
+        self.begun = {piece[:n]: NEVER for piece in self.ids for n in range(1, len(piece))} | self.scores
         self.text = [b""] * len(ids)
         for piece, i in self.ids.items():
             self.text[i] = piece.replace(SPACE, " ").encode()
@@ -65,7 +67,7 @@ class Pieces:
 
     def forward(self, text: str, start: int, stop: int) -> tuple[list[float], list[int]]:
         """Best scores from ``start`` to every place, by pieces that start before ``stop``, and where the last one starts."""
-        known, longest, size = self.scores, self.longest, len(text)
+        begun, known, size = self.begun, self.scores, len(text)
         best, back = [NEVER] * (size + 1), [-1] * (size + 1)
         best[start] = 0.0
         for at in range(start, stop):
@@ -74,9 +76,11 @@ class Pieces:
                 continue
             if text[at] not in known and here + self.unknown > best[at + 1]:
                 best[at + 1], back[at + 1] = here + self.unknown, at
-            for end in range(at + 1, min(size, at + longest) + 1):
-                score = known.get(text[at:end])
-                if score is not None and here + score > best[end]:
+            for end in range(at + 1, size + 1):
+                score = begun.get(text[at:end])
+                if score is None:
+                    break
+                if here + score > best[end]:
                     best[end], back[end] = here + score, at
         return best, back
 
@@ -104,8 +108,9 @@ class Pieces:
 
     def encode(self, text: str) -> list[int]:
         out: list[int] = []
+        cache = self.cache
         for word in self.words.findall(self.marked(" " + text)) if text else ():
-            out += self.word(word)[1]
+            out += (cache.get(word) or self.word(word))[1]
         return out
 
     def decode(self, ids) -> str:
