@@ -143,21 +143,30 @@ def _pairs(met: DataFrame) -> DataFrame:
     return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
-def _roots(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _roots(docs: DataFrame, nodes: DataFrame, passes: int = 3) -> DataFrame:
     """``(node, root)`` of every node with a link.
 
-    A second pass over the groups that still hold several roots lets their nodes
-    meet in another order, which finds links that the first order kept apart.
+    Later passes go over the groups that still hold several roots and let their
+    nodes meet in other orders, which finds links that the first one kept apart.
     """
     about = _about(nodes)
     met = _met(nodes.select(F.explode("marks").alias("mark"), "node").withColumn("root", F.col("node")), ["node"])
-    links = stored(_links(docs, about, _pairs(met)), "links")
+    tested = stored(_pairs(met), "tested-pairs")
+    links = stored(_links(docs, about, tested), "links")
     roots = smallest_reachable(links)
-    members = met.select("mark", F.explode(F.array("first", "node")).alias("node")).distinct()
-    members = members.join(roots, "node", "left").select("mark", "node", F.coalesce("root", "node").alias("root"))
-    again = _met(members, [F.xxhash64("mark", "node")])
-    more = stored(_links(docs, about, _pairs(again).join(_pairs(met), ["a", "b"], "left_anti")), "links")
-    return roots if more.isEmpty() else smallest_reachable(links.unionByName(more))
+    for seed in range(1, passes):
+        members = met.select("mark", F.explode(F.array("first", "node")).alias("node")).distinct()
+        members = members.join(roots, "node", "left").select("mark", "node", F.coalesce("root", "node").alias("root"))
+        # A few orders a pass: one for every group would make many useless pairs of a passage that many texts share.
+        order = F.pmod("mark", F.lit(4)) + 4 * seed
+        met = _met(members, [F.xxhash64(order, "node")])
+        new = stored(_pairs(met).join(tested, ["a", "b"], "left_anti"), "tested-pairs")
+        more = stored(_links(docs, about, new), "links")
+        if more.isEmpty():
+            break
+        tested, links = tested.unionByName(new), links.unionByName(more)
+        roots = smallest_reachable(links)
+    return roots
 
 
 def _about(nodes: DataFrame) -> DataFrame:
@@ -178,7 +187,7 @@ def _links(docs: DataFrame, about: DataFrame, pairs: DataFrame) -> DataFrame:
     near = near.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT)
     near = stored(near.select("a", "b", "n_a", "n_b", "doc_id_a", "doc_id_b"), "near-pairs")
     wanted = near.select(F.explode(F.array("doc_id_a", "doc_id_b")).alias("doc_id")).distinct()
-    sets = docs.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(_sets, "node long, shingles array<int>").dropDuplicates(["node"])
+    sets = docs.join(wanted.hint("merge"), "doc_id", "left_semi").select("text").mapInArrow(_sets, "node long, shingles array<int>").dropDuplicates(["node"])
     sets = stored(sets, "shingle-sets")
     both = near.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
