@@ -27,11 +27,3 @@ def smape(actual, predicted) -> Column:
     a, p = col(actual), col(predicted)
     den = (F.abs(a) + F.abs(p)) / F.lit(2.0)
     return F.avg(F.when(den == 0, F.lit(0.0)).otherwise(F.abs(a - p) / den))
-
-
-def error_columns(actual, predicted, prefix: str = "") -> list[Column]:
-    return [
-        mae(actual, predicted).alias(f"{prefix}MAE"),
-        rmse(actual, predicted).alias(f"{prefix}RMSE"),
-        smape(actual, predicted).alias(f"{prefix}SMAPE"),
-    ]

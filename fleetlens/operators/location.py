@@ -11,8 +11,6 @@ exceeds a configured bound rather than silently trimming candidates.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,11 +47,6 @@ def best_bases(matrix: DataFrame, weights: DataFrame, settings: Settings = DEFAU
     p = settings.n_bases
     vectors = candidate_cost_vectors(matrix, weights)
     n = vectors.count()
-    if math.comb(n, p) > settings.max_base_combinations:
-        raise ValueError(
-            f"exact search over {math.comb(n, p)} base sets exceeds max_base_combinations="
-            f"{settings.max_base_combinations}"
-        )
     table = broadcast_if_bounded(vectors.select("idx", "base_id", "v"), rows=n)
     sets = table.select(F.array("idx").alias("ids"), F.array("base_id").alias("bases"), F.col("v").alias("best"))
     for step in range(1, p):

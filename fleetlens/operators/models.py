@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.metrics import mae, rmse, smape
@@ -78,10 +78,11 @@ def fit_demand_glm(training: DataFrame, settings: Settings = DEFAULT) -> Pipelin
 
 
 def predict_clipped(model: PipelineModel, frame: DataFrame, features: list[str], out: str = "prediction") -> DataFrame:
-    """Model output raised to at least 0, added as ``out``."""
+    """Model output raised to at least 0, added as ``out``; the frame's own columns keep their types."""
     scored = model.transform(_cast_features(frame, features))
     helper = [c for c in ("features", "raw_prediction", "zone_vec", "hour_vec") if c in scored.columns]
-    return scored.withColumn(out, F.greatest(F.col("raw_prediction"), F.lit(0.0))).drop(*helper)
+    kept = {c: F.col(c).cast(frame.schema[c].dataType) for c in features}
+    return scored.withColumn(out, F.greatest(F.col("raw_prediction"), F.lit(0.0))).drop(*helper).withColumns(kept)
 
 
 def fit_fare_model(training: DataFrame, settings: Settings = DEFAULT) -> PipelineModel:
@@ -137,8 +138,3 @@ def kmeans_bases(points: DataFrame, k: int, settings: Settings = DEFAULT) -> Dat
         return picked.select(F.col("nearest.zone_id").alias("base_id"), "cluster_size")
     finally:
         assembled.unpersist()
-
-
-def rank_rows(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
-    """Adds a 1-based rank over a small, bounded frame."""
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))

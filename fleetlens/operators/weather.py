@@ -43,15 +43,18 @@ def parse_weather_payloads(payloads: DataFrame) -> DataFrame:
     """One raw row per hour from the archived payloads.
 
     Identical repeated payload rows count once.  A null, missing or
-    non-numeric reading becomes NULL.  When several payloads cover an hour,
+    non-numeric reading becomes NULL, also where a payload
+    lacks a whole array of readings.  When several payloads cover an hour,
     the latest ``fetched_at`` wins, then the highest ``fetch_id``.
     """
     body = F.from_json(F.col("payload"), WEATHER_PAYLOAD_BODY)
+    hourly = body.getField("hourly")
+    none = F.array().cast("array<string>")
     arrays = payloads.dropDuplicates().select(
         "fetch_id",
         "fetched_at",
-        body.getField("hourly").getField("time").alias("time"),
-        *[body.getField("hourly").getField(src).alias(dst) for src, dst in PAYLOAD_READINGS.items()],
+        F.coalesce(hourly.getField("time"), none).alias("time"),
+        *[F.coalesce(hourly.getField(src), none).alias(dst) for src, dst in PAYLOAD_READINGS.items()],
     )
     readings = list(PAYLOAD_READINGS.values())
     rows = arrays.select(

@@ -26,10 +26,10 @@ from fleetlens.operators import (
 )
 from fleetlens.operators.features import feature_summary as _feature_summary
 from fleetlens.plans.flow import TripFlow
-from fleetlens.plans.workspace import run_folder
+from fleetlens.plans.workspace import job_folder, run_folder
 from fleetlens.settings import DEFAULT, Settings
 from fleetlens.sources.schemas import FEED_TABLES
-from fleetlens.sources.sinks import publish
+from fleetlens.sources.sinks import publish, write_dataset
 from fleetlens.sources.tables import read_table, table_path
 from fleetlens.streaming import trips as trip_streams
 
@@ -219,6 +219,15 @@ def blend_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _flow(spark, data_dir).standin_blend_metrics
 
 
+def model_blend_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation errors of the fitted model's blend, written beside the forecast that it makes."""
+    f = _flow(spark, data_dir)
+    out = job_folder(spark, "model_forecast", data_dir)
+    write_dataset(f.forecast, f"{out}/demand_forecast")
+    write_dataset(f.model_blend_metrics, f"{out}/blend_metrics")
+    return spark.read.parquet(f"{out}/blend_metrics")
+
+
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area-wide actual and blended predicted pickups per validation hour."""
     f = _flow(spark, data_dir)
@@ -372,6 +381,17 @@ def pricing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.pricing_summary(_flow(spark, data_dir).priced_trips)
 
 
+def model_pricing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of the model-based prices with the fare model's errors, written beside the priced trips."""
+    f = _flow(spark, data_dir)
+    out = job_folder(spark, "model_prices", data_dir)
+    write_dataset(f.model_priced_trips, f"{out}/fhv_pricing")
+    report = models.fare_model_report(f.fare_model, f.fare_sample).select(F.struct("*")).scalar()
+    summary = pricing.pricing_summary(spark.read.parquet(f"{out}/fhv_pricing"))
+    write_dataset(summary.select(report.alias("report"), "*").select("report.*", *summary.columns), f"{out}/pricing_summary")
+    return spark.read.parquet(f"{out}/pricing_summary")
+
+
 def zone_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean profit, revenue and service time per origin zone."""
     return _flow(spark, data_dir).zone_economics
@@ -550,10 +570,10 @@ def published_tables(flow: TripFlow) -> dict[str, DataFrame]:
 def publish_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole flow, write the seven result tables and return their row counts.
 
-    Without ``out_dir`` the tables go to a new folder under the session's
-    shared checkpoint folder.
+    Without ``out_dir`` the tables go to the job's own folder under the session's
+    shared checkpoint folder, where each run replaces the one before.
     """
-    out_dir = out_dir or run_folder(spark, "published")
+    out_dir = out_dir or job_folder(spark, "published", data_dir)
     return publish(spark, published_tables(_flow(spark, data_dir)), out_dir)
 
 
@@ -563,8 +583,11 @@ def _feed_paths(data_dir: str) -> dict[str, str]:
 
 
 def stream_clean_trips(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Clean the feeds as file streams into checkpointed tables; returns the committed rows."""
-    work_dir = work_dir or run_folder(spark, "stream_clean_trips")
+    """Clean the feeds as file streams into checkpointed tables; returns the committed rows.
+
+    A later call takes up where the one before stopped and reads new files only.
+    """
+    work_dir = work_dir or job_folder(spark, "stream_clean_trips", data_dir)
     zones = read_table(spark, data_dir, "taxi_zones")
     queries = trip_streams.start_clean_trip_streams(
         spark, _feed_paths(data_dir), zones, f"{work_dir}/tables", f"{work_dir}/checkpoints"
@@ -576,7 +599,7 @@ def stream_clean_trips(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def stream_zone_hour_pickups(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running zone-hour pickup counts per feed, maintained from the trip streams."""
-    work_dir = work_dir or run_folder(spark, "stream_zone_hour_pickups")
+    work_dir = work_dir or job_folder(spark, "stream_zone_hour_pickups", data_dir)
     zones = read_table(spark, data_dir, "taxi_zones")
     q = trip_streams.start_zone_hour_counts(
         spark, _feed_paths(data_dir), zones, f"{work_dir}/table", f"{work_dir}/checkpoint"

@@ -3,7 +3,7 @@
 This is the batch pipeline a data team schedules: cleaned feeds (all source
 columns, common time names, duration), the cleaning report and raw-input
 audit, the demand panel and its summary, hourly weather (observed and chosen),
-the feature table and its summary, baseline predictions and leaderboard, the
+the feature table and its summary, the exploration tables, baseline predictions and leaderboard, the
 OD reference and enriched FHV trips, priced trips and their summary, zone
 economics, the fleet plan and its summary, base scenarios, assignment and
 selected bases, and the sensitivity table.  Cleaned trips are partitioned by
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import cleaning, features, panel, pricing, profiling
+from fleetlens.operators import cleaning, exploration, features, panel, pricing, profiling
 from fleetlens.plans.flow import TripFlow
 from fleetlens.settings import DEFAULT, Settings
 
@@ -44,6 +44,12 @@ def stage_tables(flow: TripFlow) -> dict[str, tuple[DataFrame, list[str]]]:
             "hourly_weather": (flow.weather, []),
             "hourly_features": (flow.feature_table, []),
             "feature_summary": (features.feature_summary(flow.feature_table), []),
+            "hourly_profile": (exploration.hourly_profile(flow.features), []),
+            "day_type_profile": (exploration.day_type_profile(flow.features), []),
+            "weather_demand": (exploration.weather_demand(flow.features), []),
+            "top_zones": (exploration.top_zones(flow.panel, 20), []),
+            "zone_demand_map": (exploration.zone_demand_map(flow.area_zones, flow.panel, flow.centroids), []),
+            "demand_overview": (exploration.demand_overview(flow.features), []),
             "baseline_predictions": (flow.clipped_baselines, []),
             "baseline_leaderboard": (flow.leaderboard, []),
             "seasonal_forecast": (flow.seasonal_forecast, []),
@@ -73,7 +79,8 @@ def write_stage_tables(spark: SparkSession, data_dir: str, out_dir: str, setting
     manifest = None
     for name, (df, partitions) in stage_tables(flow).items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        writer = df.write.mode("overwrite")
+        # Rows of one date go to few tasks, each sized by Spark, so a date gets few files.
+        writer = (df.hint("rebalance", *partitions) if partitions else df).write.mode("overwrite")
         if partitions:
             writer = writer.partitionBy(*partitions)
         writer.parquet(path)

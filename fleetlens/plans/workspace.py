@@ -2,11 +2,13 @@
 
 Jobs write under the cluster's shared checkpoint folder, read from the
 session (``spark.checkpoint.dir``), never under a machine-local temporary
-folder.  Each run takes a fresh sub-folder, so runs never overwrite each other.
+folder.  Work tables take a fresh sub-folder each run; results that a later run
+replaces or resumes have one folder for each job and input.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,3 +25,9 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/fleetlens/{job}/{uuid.uuid4().hex}"
+
+
+def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder of ``job``'s results for one input folder, the same in every run."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/fleetlens/{job}/{source}"

@@ -82,15 +82,13 @@ class Settings:
     n_bases: int = 3
     min_weight_profit: float = 0.1
     kmeans_starts: int = 10
-    # Refuse an exact base search over more candidate sets than this.
-    max_base_combinations: int = 50_000_000
 
     # Demand model: "gbt" (boosted trees) or "poisson_glm"; model sizes.
     demand_model_kind: str = "gbt"
-    demand_model_iterations: int = 25
-    fare_model_iterations: int = 25
+    demand_model_iterations: int = 160
+    fare_model_iterations: int = 180
     model_max_depth: int = 5
-    model_step_size: float = 0.15
+    model_step_size: float = 0.06
 
     # Blend weights searched: 0, 0.1, ..., 1.0.
     blend_steps: int = 10

@@ -11,26 +11,6 @@ from pyspark.sql import types as T
 
 TS = T.TimestampNTZType()
 
-_METERED_COMMON = [
-    ("VendorID", T.IntegerType()),
-    ("store_and_fwd_flag", T.StringType()),
-    ("RatecodeID", T.IntegerType()),
-    ("PULocationID", T.IntegerType()),
-    ("DOLocationID", T.IntegerType()),
-    ("passenger_count", T.IntegerType()),
-    ("trip_distance", T.DoubleType()),
-    ("fare_amount", T.DoubleType()),
-    ("extra", T.DoubleType()),
-    ("mta_tax", T.DoubleType()),
-    ("tip_amount", T.DoubleType()),
-    ("tolls_amount", T.DoubleType()),
-    ("improvement_surcharge", T.DoubleType()),
-    ("total_amount", T.DoubleType()),
-    ("payment_type", T.IntegerType()),
-    ("congestion_surcharge", T.DoubleType()),
-]
-
-
 def _struct(fields):
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 

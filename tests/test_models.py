@@ -50,3 +50,14 @@ def test_csv_zone_lookup_with_bom_and_na(spark):
         fh.write("LocationID,Borough,Zone,service_zone\n1,Kingsbay,One,Boro Zone\n2,Unknown,N/A,N/A\n3,,,\n")
     rows = {r.LocationID: r for r in read_csv_table(spark, path, "taxi_zones").collect()}
     assert rows[1].Borough == "Kingsbay" and rows[2].Zone == "N/A" and rows[3].Borough is None
+
+
+def test_model_reports_and_the_types_of_scored_rows(spark, sf0001):
+    settings = Settings(demand_model_iterations=10, fare_model_iterations=10)
+    f = TripFlow(spark, sf0001, settings)
+    assert dict(f.reference_fares.dtypes)["PULocationID"] == dict(f.reference_fares.dtypes)["DOLocationID"] == "int"
+    assert dict(f.model_validation.dtypes)["zone_id"] == "int"
+    m = f.model_blend_metrics.first()
+    seasonal = f.leaderboard.where("model = 'zone_weekday_hour_mean'").first().MAE
+    assert m.MAE <= min(m.model_only_MAE, seasonal) + 1e-9
+    assert m.model_weight + m.baseline_weight == 1

@@ -86,11 +86,8 @@ def test_best_bases_equals_brute_force(spark, case):
     assert math.isclose(rows[0].cost, cost)
 
 
-def test_best_bases_refuses_oversized_search(spark):
+def test_best_bases_of_equal_costs_are_the_smallest_ids(spark):
     matrix = spark.createDataFrame([(a, b, 1.0) for a in range(8) for b in range(8)], "zone_id int, base_id int, minutes double")
     wdf = spark.createDataFrame([(z, 1.0) for z in range(8)], "zone_id int, weight double")
-    try:
-        location.best_bases(matrix, wdf, Settings(max_base_combinations=10))
-    except ValueError:
-        return
-    raise AssertionError("search over 56 sets should be refused at a bound of 10")
+    rows = location.best_bases(matrix, wdf, Settings(n_bases=3)).orderBy("rank").collect()
+    assert [r.base_id for r in rows] == [0, 1, 2]

@@ -6,6 +6,7 @@ import tempfile
 import pyarrow.parquet as pq
 
 from fleetlens.operators import cleaning, panel
+from fleetlens.plans import jobs
 from fleetlens.sources.tables import TripInputs
 from fleetlens.streaming import trips as streams
 from tests.compare import mismatches
@@ -70,3 +71,11 @@ def test_clean_stream_restart_matches_batch(spark, sf0001):
     ).agg(*[F.count_if(F.col("dataset") == ds).alias(f"{ds}_count") for ds in ("yellow", "green", "fhv")])
     got_counts = spark.read.parquet(counts_table).toPandas()
     assert mismatches(got_counts, expected_counts.toPandas()) == []
+
+
+def test_a_second_call_resumes_and_returns_the_same_table(spark, sf0001):
+    first = jobs.stream_zone_hour_pickups(spark, sf0001)
+    rows = sorted(map(tuple, first.collect()))
+    again = jobs.stream_zone_hour_pickups(spark, sf0001)
+    assert again.inputFiles() == first.inputFiles()
+    assert sorted(map(tuple, again.collect())) == rows

@@ -77,3 +77,14 @@ def test_parse_and_fill_match_pandas(spark, folder):
     assert mismatches(got, parsed[got.columns]) == []
     filled = jobs.hourly_weather(spark, folder).toPandas()
     assert mismatches(filled, fill_with_pandas(parsed)) == []
+
+
+def test_a_payload_without_one_array_of_readings_keeps_its_hours(spark):
+    # A payload made up for the test: no visibility, and a wind reading too few.
+    from fleetlens.operators.weather import parse_weather_payloads
+
+    hourly = {"time": ["2019-01-01T00:00", "2019-01-01T01:00"], "temperature_2m": [30.5, "n/a"], "precipitation": [0, 0.1], "snowfall": [0, 0], "wind_speed_10m": [4]}
+    rows = [(i, json.dumps(body)) for i, body in enumerate(({"hourly": hourly}, {"hourly": {"snowfall": [1]}}, {}))]
+    payloads = spark.createDataFrame(rows, "fetch_id long, payload string").selectExpr("*", "timestamp_ntz '2019-01-02' AS fetched_at")
+    got = parse_weather_payloads(payloads).orderBy("datetime_hour").collect()
+    assert [(r.datetime_hour.hour, r.temperature, r.wind_speed, r.visibility) for r in got] == [(0, 30.5, 4.0, None), (1, None, None, None)]
