@@ -10,8 +10,9 @@ pieces cross each border; then every chunk finds its own pieces.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,12 +22,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.llm.corpus import ship_package, stored
+from fleetlens.llm.corpus import SpanHashes, blocks, mix, ship_package, stored
 
 SPACE = "▁"
 NEVER = -np.inf
 _OWN_MARK = "\ud800"
 _CACHED_WORDS = 500_000
+_LONG_WORD = 64
+
+
+def _spans(text: str) -> SpanHashes:
+    """Hashes of any stretches of a text, by characters."""
+    return SpanHashes(mix(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)))
+
+
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, np.int32).tobytes()
 
 
 class Pieces:
@@ -58,7 +69,14 @@ class Pieces:
         if any(SPACE in p.lstrip(SPACE) or (len(p) > 1 and "\n" in p) for p in self.ids):
             raise ValueError("the model has pieces that reach over word borders")
         self.words = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-        self.cache: dict[str, tuple[float, list[int]]] = {}
+        self.cache: dict[str, bytes] = {}
+        ends = np.cumsum([len(p) for p in self.begun])
+        hashes = _spans("".join(self.begun))(np.concatenate(([0], ends[:-1])), ends)
+        order = np.argsort(hashes)
+        self.hashes, self.hashed_scores = hashes[order], np.array(list(self.begun.values()))[order]
+        self.hashed_ids = np.array([self.ids.get(p, -1) for p in self.begun], np.int32)[order]
+        self.seen = np.zeros(1 << 20, bool)
+        self.seen[hashes >> np.uint64(44)] = True
 
     @staticmethod
     def marked(text: str) -> str:
@@ -96,23 +114,85 @@ class Pieces:
             end = back[end]
         return out[::-1]
 
-    def word(self, word: str) -> tuple[float, list[int]]:
-        """Score and ids of one word; frequent words are looked up."""
-        hit = self.cache.get(word)
-        if hit is None:
-            if len(self.cache) >= _CACHED_WORDS:
-                self.cache.clear()
-            best, back = self.forward(word, 0, len(word))
-            hit = self.cache[word] = best[-1], self.path(word, back, 0, len(word))
-        return hit
-
-    def encode(self, text: str) -> list[int]:
-        out: list[int] = []
-        cache = self.cache
-        for word in self.words.findall(self.marked(" " + text)) if text else ():
-            out += (cache.get(word) or self.word(word))[1]
+    def _found(self, hashes: np.ndarray) -> np.ndarray:
+        """Where among the pieces' hashes these ones stand, if they do."""
+        return np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+
+    def _piece_scores(self, spans: SpanHashes, size: int) -> list[np.ndarray]:
+        """For each length the scores of the pieces that start at every place; ``NEVER`` where there is none."""
+        out, places = [], np.arange(size)
+        for length in range(1, self.longest + 1):
+            places = places[: np.searchsorted(places, size - length, side="right")]
+            hashes = spans(places, places + length)
+            likely = np.flatnonzero(self.seen[hashes >> np.uint64(44)])
+            hashes, places = hashes[likely], places[likely]
+            found = self._found(hashes)
+            same = self.hashes[found] == hashes
+            # Only where a piece has begun can a longer one stand.
+            places = places[same]
+            scores = np.full(size, NEVER)
+            scores[places] = self.hashed_scores[found[same]]
+            out.append(scores)
+        out[0][out[0] == NEVER] = self.unknown
         return out
 
+    def learn(self, words: Iterable[str]) -> None:
+        """Encode the new ones among some words side by side, a character of each at a time."""
+        if len(self.cache) >= _CACHED_WORDS:
+            self.cache.clear()
+        new = sorted((w for w in set(words) if w not in self.cache and len(w) <= _LONG_WORD), key=len, reverse=True)
+        if not new:
+            return
+        text = "\n".join(new) + "\n"
+        sizes = np.array([len(w) for w in new])
+        starts = np.cumsum(sizes + 1) - sizes - 1
+        spans = _spans(text)
+        scores = self._piece_scores(spans, len(text))
+        best, back = np.full(len(text), NEVER), np.zeros(len(text), np.int64)
+        best[starts] = 0.0
+        for at in range(1, int(sizes[0]) + 1):
+            ends = starts[: np.searchsorted(-sizes, -at, side="right")] + at
+            top, origin = np.full(len(ends), NEVER), ends - 1
+            for n in range(min(at, self.longest), 0, -1):
+                score = best[ends - n] + scores[n - 1][ends - n]
+                better = score > top
+                top, origin = np.where(better, score, top), np.where(better, ends - n, origin)
+            best[ends], back[ends] = top, origin
+        # The id of each piece goes to the place where it starts, so the ids come out in order.
+        ids, ends, unknown = np.full(len(text), -2, np.int32), starts + sizes, []
+        word = np.arange(len(new))
+        while len(word):
+            origin = back[ends]
+            hashes = spans(origin, ends)
+            found = self._found(hashes)
+            ids[origin] = np.where(self.hashes[found] == hashes, self.hashed_ids[found], -1)
+            unknown.append(word[ids[origin] == -1])
+            going = origin > starts[word]
+            word, ends = word[going], origin[going]
+        used = ids != -2
+        bounds = 4 * np.concatenate(([0], np.cumsum(used)))
+        packed = ids[used].tobytes()
+        for word, a, b in zip(new, bounds[starts].tolist(), bounds[starts + sizes].tolist()):
+            self.cache[word] = packed[a:b]
+        for i in np.unique(np.concatenate(unknown)).tolist():
+            self.cache[new[i]] = self._alone(new[i])
+
+    def _alone(self, word: str) -> bytes:
+        return _packed(self.path(word, self.forward(word, 0, len(word))[1], 0, len(word)))
+
+    def encode_words(self, words: list[str]) -> bytes:
+        """The ids of some words, as 32-bit numbers in a row; those learnt before are looked up."""
+        known = self.cache
+        return b"".join([known.get(w) or self._alone(w) for w in words])
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        for first, last in blocks(texts, 1 << 20):
+            split = [self.words.findall(self.marked(" " + t)) if t else [] for t in texts[first:last]]
+            self.learn(chain.from_iterable(split))
+            for words in split:
+                yield np.frombuffer(self.encode_words(words), np.int32)
+
     def decode(self, ids) -> str:
         return b"".join(map(self.text.__getitem__, ids)).decode(errors="replace")[1:]
 
@@ -124,7 +204,10 @@ class Pieces:
         return (starts[0], starts[-1]) if starts else None
 
     def transfer(self, text: str, size: int) -> np.ndarray:
-        """Best scores by characters that the chunk before has taken and characters taken from the next."""
+        """Best scores by characters that the chunk before has taken and characters taken from the next.
+
+        Whole words between the chunk's first and last border add the same to all of them and are left out.
+        """
         text = self.marked(text)
         width = self.longest
         out = np.full((width, width), NEVER)
@@ -136,26 +219,25 @@ class Pieces:
             return out
         first, last = border
         head = np.array([self.forward(text[:first], i, first)[0][first] for i in range(min(width, first + 1))])
-        middle = sum(self.word(w)[0] for w in self.words.findall(text, first, last))
         tail = np.array(self.forward(text, last, size)[0][size : size + reach])
-        out[: len(head), :reach] = head[:, None] + middle + tail
+        out[: len(head), :reach] = head[:, None] + tail
         return out
 
-    def trace(self, text: str, size: int, taken: int, lent: int) -> list[int]:
+    def trace(self, text: str, size: int, taken: int, lent: int) -> np.ndarray:
         """The chunk's ids, once it is known how far pieces cross its borders."""
         text = self.marked(text)
         border = self.borders(text, size)
 
-        def between(start: int, end: int, stop: int) -> list[int]:
-            return self.path(text, self.forward(text, start, stop)[1], start, end)
+        def between(start: int, end: int, stop: int) -> bytes:
+            return _packed(self.path(text, self.forward(text, start, stop)[1], start, end))
 
         if border is None:
-            return between(taken, size + lent, size)
+            return np.frombuffer(between(taken, size + lent, size), np.int32)
         first, last = border
-        out = between(taken, first, first)
-        for word in self.words.findall(text, first, last):
-            out += self.word(word)[1]
-        return out + between(last, size + lent, size)
+        words = self.words.findall(text, first, last)
+        self.learn(words)
+        parts = between(taken, first, first), self.encode_words(words), between(last, size + lent, size)
+        return np.frombuffer(b"".join(parts), np.int32)
 
 
 def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -211,7 +293,7 @@ class SentencePieces:
 
         def encoded(texts: pd.Series) -> pd.Series:
             pieces = _pieces(model.value)
-            return texts.map(lambda t: pieces.encode(t or ""))
+            return pd.Series(list(pieces.encode([t or "" for t in texts])))
 
         docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         giant = F.char_length("text") > self.chunk_chars

@@ -36,6 +36,20 @@ def total(model: pieces.Pieces, ids: list[int]) -> float:
     return sum(model.scores[piece[i]] for i in ids)
 
 
+def encode(model: pieces.Pieces, text: str) -> list[int]:
+    return next(model.encode([text])).tolist() if text else []
+
+
+def test_words_encoded_side_by_side_equal_single_ones(model):
+    words = ["▁the", "▁", "\n", "▁▁▁tab\tbed", "漢字", "\ud800x", "internationalization", "▁thntblere", "é" * 64, "q" * 65]
+    model.cache.clear()
+    model.learn(words)
+    assert set(model.cache) == set(words[:-1])
+    for word in words:
+        ids = model.path(word, model.forward(word, 0, len(word))[1], 0, len(word))
+        assert np.frombuffer(model.encode_words([word]), np.int32).tolist() == ids
+
+
 def test_best_score_equals_the_library_s_best_path(model, model_file):
     """The same pieces and scores, read by the library as a unigram model."""
     from sentencepiece import sentencepiece_model_pb2
@@ -46,7 +60,7 @@ def test_best_score_equals_the_library_s_best_path(model, model_file):
     proto.trainer_spec.model_type = sentencepiece_model_pb2.TrainerSpec.UNIGRAM
     library = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
     for text in ("The quick brown fox jumps over the lazy dog", "internationalization of thntblere ananred words", "getElementById(value)"):
-        assert total(model, model.encode(text)) == total(model, library.encode(text))
+        assert total(model, encode(model, text)) == total(model, library.encode(text))
 
 
 def test_decoding_gives_the_text_back(spark, model_file):
@@ -69,7 +83,7 @@ def test_chunked_texts_reach_the_same_score(spark, model, model_file):
     plain = [r for r in rows if not set(r[1]) & set(model.bytes.values())]
     assert len(plain) > 3
     for doc_id, ids, _ in plain:
-        assert total(model, ids) == total(model, model.encode(texts[doc_id] or ""))
+        assert total(model, ids) == total(model, encode(model, texts[doc_id] or ""))
 
 
 def test_combining_transfers_is_associative_and_finds_the_best_crossings():
