@@ -7,8 +7,10 @@ on a block at least, and meet there.  What meets is first held against a
 1,024-bit parity sketch, whose Hamming distance never exceeds the number of
 differing shingles, and then counted shingle by shingle.  Copies with equal
 shingles are one node throughout, and in a group that shares a block every node
-meets the first one and its neighbour only, so no group turns into all its pairs;
-nodes that stay unconnected meet again in another order.
+meets the first one and its neighbour only, so no group turns into all its pairs.
+Each group is then split by minima of its nodes' hashes, of which linked documents
+have 75% or more in common, and ordered by further minima, so that the nodes most
+alike are neighbours when they meet again.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.corpus import SpanHashes, blocks, mix, ship_package, stored
@@ -26,7 +28,11 @@ PERCENT = 75  # of the union that two linked documents share at least
 _SKETCH_BITS = 1024
 _SMALL = 128  # sets below this are matched by single shingles, as blocks could be empty
 _MAX_BLOCKS = 64
-_NODES = "doc_id long, n_shingles long, node long, sketch array<long>, marks array<long>"
+_FACTORS = mix(np.arange(1, 17, dtype=np.uint64)) | np.uint64(1)  # one hash function for each minimum
+_SPLITS = 3  # minima that each group is split by, chosen by its mark
+_ORDERS = 32  # few enough that a large group of near copies makes few different pairs
+_REACH = 4  # neighbours that a node without a link to them meets in the last search
+_NODES = "doc_id long, n_shingles long, node long, sketch array<long>, minima array<long>, marks array<long>"
 _SINGLE = np.uint64(1)
 
 
@@ -82,6 +88,11 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def minima(shingles: np.ndarray) -> np.ndarray:
+    """The smallest hash of the set under each hash function."""
+    return np.array([(shingles * factor).min() for factor in _FACTORS] if len(shingles) else [], np.uint64)
+
+
 def _lists(rows: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(rows) if rows else [], kind))
@@ -93,20 +104,30 @@ def _node(shingles: np.ndarray) -> int:
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document; of equal sets in a task only the first has marks, so copies don't crowd a group."""
+    seen = set()
     for batch in batches:
         sets = list(shingle_hashes([(t or "").encode() for t in batch["text"].to_pylist()]))
+        nodes = [_node(s) if len(s) else None for s in sets]
+        marked = []
+        for doc_id, node, shingles in zip(batch["doc_id"], nodes, sets):
+            new = doc_id.is_valid and node not in seen
+            marked.append(marks(shingles if new else shingles[:0]))
+            if new:
+                seen.add(node)
         columns = [
             batch["doc_id"],
             pa.array([len(s) for s in sets], pa.int64()),
-            pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
+            pa.array(nodes, pa.int64()),
             _lists([sketch(s) for s in sets], pa.int64()),
-            _lists([marks(s).view(np.int64) for s in sets], pa.int64()),
+            _lists([minima(s).view(np.int64) for s in sets], pa.int64()),
+            _lists([m.view(np.int64) for m in marked], pa.int64()),
         ]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "sketch", "marks"])
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "sketch", "minima", "marks"])
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted by mark: each node with its group's first and with the one before, where one of them has another root."""
+    """Sorted by mark, equal nodes side by side: each node but a group's first, with that first one and the one before."""
     held = None  # first and last row of the group that the batch before ended in
     for batch in batches:
         rows = np.stack([np.asarray(c) for c in batch.columns], 1)
@@ -116,14 +137,28 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = np.concatenate((held, rows))
         new = np.concatenate(([True], rows[1:, 0] != rows[:-1, 0]))
         first = np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))
-        before = np.arange(len(rows)) - ~new
-        root = rows[:, 2]
-        apart = np.flatnonzero((root != root[first]) | (root != root[before]))
+        met = np.flatnonzero(~new[1:] & (rows[1:, 1] != rows[:-1, 1])) + 1
+        if held is not None:
+            met = met[met > 1]
         held = rows[[first[-1], -1]]
-        columns = [rows[apart, 0], rows[first[apart], 1], rows[before[apart], 1], rows[apart, 1]]
+        columns = [rows[met, 0], rows[first[met], 1], rows[met - 1, 1], rows[met, 1]]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["mark", "first", "before", "node"])
 
 
+def _unlinked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted ``(mark, node, root)``: each node with the ``_REACH`` ones before it in its group that have another root."""
+    held = np.zeros((0, 3), np.int64)
+    for batch in batches:
+        rows = np.concatenate((held, np.stack([np.asarray(c) for c in batch.columns[:3]], 1)))
+        for back in range(1, _REACH + 1):
+            later = np.arange(max(back, len(held)), len(rows))
+            a, b = rows[later], rows[later - back]
+            met = (a[:, 0] == b[:, 0]) & (a[:, 2] != b[:, 2])
+            pair = np.sort(np.stack((a[met, 1], b[met, 1]), 1), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pair[:, 0]), pa.array(pair[:, 1])], ["a", "b"])
+        held = rows[-_REACH:]
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = list(shingle_hashes([(t or "").encode() for t in batch["text"].to_pylist()]))
@@ -131,52 +166,71 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([_node(s) for s in sets], pa.int64()), _lists(short, pa.int32())], ["node", "shingles"])
 
 
-def _met(marks: DataFrame, order: list) -> DataFrame:
-    """What ``_meetings`` finds in ``(mark, node, root)``."""
-    dealt = marks.repartition("mark").sortWithinPartitions("mark", *order)
+def _met(marks: DataFrame) -> DataFrame:
+    """What ``_meetings`` finds in ``(mark, node)``, ordered by the columns after these two and then by node."""
+    dealt = marks.repartition("mark").sortWithinPartitions("mark", *marks.columns[2:], "node")
     return stored(dealt.mapInArrow(_meetings, "mark long, first long, before long, node long"), "shingle-meetings")
 
 
 def _pairs(met: DataFrame) -> DataFrame:
     other = F.explode(F.array_distinct(F.array("first", "before"))).alias("other")
-    pairs = met.select("node", other).where("node <> other")
-    return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    return met.select("node", other).select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+
+
+def _members(met: DataFrame) -> DataFrame:
+    """``(mark, node)`` of the groups in ``met``."""
+    # A group's first node is named by all its rows; the row of the second one brings it along.
+    both = F.when(F.col("before") == F.col("first"), F.array("first", "node")).otherwise(F.array("node"))
+    return met.select("mark", F.explode(both).alias("node"))
+
 
+def _split(met: DataFrame, about: DataFrame) -> DataFrame:
+    """``(mark, node, order)`` of the groups in ``met``, with new marks for those that also share a minimum."""
+    members = _members(met).join(about.select("node", "minima"), "node")
 
-def _roots(docs: DataFrame, nodes: DataFrame, passes: int = 3) -> DataFrame:
+    def part(i: int) -> Column:
+        # The mark chooses one of _ORDERS draws of four minima: one to split by, 21 bits of each other to order by.
+        draw = (F.pmod("mark", F.lit(_ORDERS)) + 11 * i) % _ORDERS
+        drawn = [F.get("minima", F.pmod(F.xxhash64(draw, F.lit(k)), F.lit(len(_FACTORS))).cast("int")) for k in range(4)]
+        order = F.lit(0).cast("long")
+        for minimum in drawn[1:]:
+            order = F.shiftleft(order, 21).bitwiseOR(minimum.bitwiseAND(F.lit((1 << 21) - 1)))
+        return F.struct(F.xxhash64("mark", F.lit(i), drawn[0]).alias("mark"), order.alias("order"))
+
+    parts = members.select("node", F.explode(F.array(*(part(i) for i in range(_SPLITS)))).alias("part"))
+    return parts.select("part.mark", "node", "part.order")
+
+
+def _roots(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(node, root)`` of every node with a link.
 
-    Later passes go over the groups that still hold several roots and let their
-    nodes meet in other orders, which finds links that the first one kept apart.
+    Nodes that had a near partner meet once more, in an order for each mark, those
+    that links don't lead to yet.  Their shingles are stored by then, so no text is read again.
     """
     about = _about(nodes)
-    met = _met(nodes.select(F.explode("marks").alias("mark"), "node").withColumn("root", F.col("node")), ["node"])
-    tested = stored(_pairs(met), "tested-pairs")
-    links = stored(_links(docs, about, tested), "links")
+    met = _met(nodes.select(F.explode("marks").alias("mark"), "node"))
+    closer = _met(_split(met, about))
+    near = _near(about, _pairs(met).unionByName(_pairs(closer)).distinct())
+    sets = _shingle_sets(docs, near)
+    links = stored(_links(near, sets), "links")
     roots = smallest_reachable(links)
-    for seed in range(1, passes):
-        members = met.select("mark", F.explode(F.array("first", "node")).alias("node")).distinct()
-        members = members.join(roots, "node", "left").select("mark", "node", F.coalesce("root", "node").alias("root"))
-        # A few orders a pass: one for every group would make many useless pairs of a passage that many texts share.
-        order = F.pmod("mark", F.lit(4)) + 4 * seed
-        met = _met(members, [F.xxhash64(order, "node")])
-        new = stored(_pairs(met).join(tested, ["a", "b"], "left_anti"), "tested-pairs")
-        more = stored(_links(docs, about, new), "links")
-        if more.isEmpty():
-            break
-        tested, links = tested.unionByName(new), links.unionByName(more)
-        roots = smallest_reachable(links)
-    return roots
+
+    members = _members(met).join(sets.select("node"), "node", "left_semi").join(roots, "node", "left")
+    members = members.select("mark", "node", F.coalesce("root", "node").alias("root"), F.xxhash64("mark", "node").alias("order"))
+    dealt = members.repartition("mark").sortWithinPartitions("mark", "order")
+    apart = dealt.mapInArrow(_unlinked, "a long, b long").distinct()
+    more = stored(_links(_near(about, apart), sets), "links")
+    return roots if more.isEmpty() else smallest_reachable(links.unionByName(more))
 
 
 def _about(nodes: DataFrame) -> DataFrame:
     """One row per node: its size, one document that has it, and its sketch."""
-    about = nodes.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("n"), F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
+    about = nodes.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("n"), F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"), F.first("minima").alias("minima"))
     return stored(about, "shingle-nodes")
 
 
-def _links(docs: DataFrame, about: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the node pairs ``(a, b)`` that link."""
+def _near(about: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the node pairs ``(a, b)`` that may link by their sizes and sketches."""
 
     def side(name: str) -> DataFrame:
         return about.select(F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("n", "doc_id", "sketch")))
@@ -185,10 +239,18 @@ def _links(docs: DataFrame, about: DataFrame, pairs: DataFrame) -> DataFrame:
     near = pairs.join(side("a"), "a").join(side("b"), "b")
     near = near.where(differing * (100 + PERCENT) <= (F.col("n_a") + F.col("n_b")) * (100 - PERCENT))
     near = near.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT)
-    near = stored(near.select("a", "b", "n_a", "n_b", "doc_id_a", "doc_id_b"), "near-pairs")
+    return stored(near.select("a", "b", "n_a", "n_b", "doc_id_a", "doc_id_b"), "near-pairs")
+
+
+def _shingle_sets(docs: DataFrame, near: DataFrame) -> DataFrame:
+    """``(node, shingles)`` of all nodes in ``near``."""
     wanted = near.select(F.explode(F.array("doc_id_a", "doc_id_b")).alias("doc_id")).distinct()
     sets = docs.join(wanted.hint("merge"), "doc_id", "left_semi").select("text").mapInArrow(_sets, "node long, shingles array<int>").dropDuplicates(["node"])
-    sets = stored(sets, "shingle-sets")
+    return stored(sets, "shingle-sets")
+
+
+def _links(near: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the pairs in ``near`` that link, counted shingle by shingle."""
     both = near.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(common * 100 >= (F.col("n_a") + F.col("n_b") - common) * PERCENT).select("a", "b")
