@@ -11,17 +11,23 @@ meets the first one and its neighbour only, so no group turns into all its pairs
 Each group is then split by minima of its nodes' hashes, of which linked documents
 have 75% or more in common, and ordered by further minima, so that the nodes most
 alike are neighbours when they meet again.
+
+These meetings join most of a group cheaply.  Where a group still falls into several
+components, the sketches of all its nodes are compared, and every pair across
+components that may link is counted, so no link is left out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.joins import broadcast_if_bounded
 from fleetlens.llm.corpus import SpanHashes, blocks, mix, ship_package, stored
 
 PERCENT = 75  # of the union that two linked documents share at least
@@ -31,7 +37,7 @@ _MAX_BLOCKS = 64
 _FACTORS = mix(np.arange(1, 17, dtype=np.uint64)) | np.uint64(1)  # one hash function for each minimum
 _SPLITS = 3  # minima that each group is split by, chosen by its mark
 _ORDERS = 32  # few enough that a large group of near copies makes few different pairs
-_REACH = 4  # neighbours that a node without a link to them meets in the last search
+_PART = 1024  # nodes of a group that are compared with as many others at a time
 _NODES = "doc_id long, n_shingles long, node long, sketch array<long>, minima array<long>, marks array<long>"
 _SINGLE = np.uint64(1)
 
@@ -145,18 +151,53 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["mark", "first", "before", "node"])
 
 
-def _unlinked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted ``(mark, node, root)``: each node with the ``_REACH`` ones before it in its group that have another root."""
-    held = np.zeros((0, 3), np.int64)
-    for batch in batches:
-        rows = np.concatenate((held, np.stack([np.asarray(c) for c in batch.columns[:3]], 1)))
-        for back in range(1, _REACH + 1):
-            later = np.arange(max(back, len(held)), len(rows))
-            a, b = rows[later], rows[later - back]
-            met = (a[:, 0] == b[:, 0]) & (a[:, 2] != b[:, 2])
-            pair = np.sort(np.stack((a[met, 1], b[met, 1]), 1), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pair[:, 0]), pa.array(pair[:, 1])], ["a", "b"])
-        held = rows[-_REACH:]
+def _may_link(rows: np.ndarray, sketches: np.ndarray, nearest: bool) -> np.ndarray:
+    """Node pairs across roots that sizes and sketches allow to link, from rows ``(part, node, root, n)`` of one or two parts.
+
+    With ``nearest`` only each node's pair with the fewest differing bits.
+    """
+    part, node, root, n = rows.T
+    if not len(rows) or (root == root[0]).all():
+        return np.zeros((0, 2), np.int64)
+    a, b = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
+    total = n[a, None] + n[b]
+    most = total * (100 - PERCENT) // (100 + PERCENT)
+    # A quarter of the bits rules out most pairs.
+    differing = np.zeros(total.shape, np.uint16)
+    for word in sketches.T[:4]:
+        differing += np.bitwise_count(word[a, None] ^ word[b])
+    i, j = np.nonzero((differing <= most) & (root[a, None] != root[b]) & (np.abs(n[a, None] - n[b]) <= most))
+    bits = np.bitwise_count(sketches[a[i]] ^ sketches[b[j]]).sum(axis=1, dtype=np.int64)
+    near = bits <= most[i, j]
+    i, j, bits = a[i[near]], b[j[near]], bits[near]
+    if nearest:
+        order = np.argsort(bits, kind="stable")
+        i, j = i[order], j[order]
+        first = np.union1d(np.unique(i, return_index=True)[1], np.unique(j, return_index=True)[1])
+        i, j = i[first], j[first]
+    return np.sort(np.stack((node[i], node[j]), 1), axis=1)
+
+
+def _compared(nearest: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``_may_link`` for each run of rows with equal ``(mark, low, high)``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, sketches = np.zeros((0, 7), np.int64), np.zeros((0, _SKETCH_BITS // 64), np.uint64)
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                rows = np.concatenate((rows, np.stack([np.asarray(c) for c in batch.columns[:7]], 1)))
+                added = np.asarray(batch.column(7).flatten()).view(np.uint64)
+                sketches = np.concatenate((sketches, added.reshape(-1, sketches.shape[1])))
+            bounds = [0, *(np.flatnonzero((rows[1:, :3] != rows[:-1, :3]).any(axis=1)) + 1).tolist()]
+            if batch is None:
+                bounds.append(len(rows))
+            for start, end in zip(bounds, bounds[1:]):
+                pairs = _may_link(rows[start:end, 3:], sketches[start:end], nearest)
+                if len(pairs):
+                    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            rows, sketches = rows[bounds[-1] :], sketches[bounds[-1] :]
+
+    return run
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,26 +242,55 @@ def _split(met: DataFrame, about: DataFrame) -> DataFrame:
     return parts.select("part.mark", "node", "part.order")
 
 
+def _apart(members: DataFrame, about: DataFrame, roots: DataFrame, nearest: bool) -> DataFrame:
+    """Node pairs ``(a, b)`` with different roots that share a group and may link; see ``_may_link``."""
+    members = members.join(roots, "node", "left").select("mark", "node", F.coalesce("root", "node").alias("root"))
+    same = F.bit_xor(F.xxhash64("node")).alias("same")
+    groups = members.groupBy("mark").agg(F.count("*").alias("size"), F.min("root").alias("least"), F.max("root").alias("most"), same)
+    # In groups of up to three all have met; of groups with the same members one will do.
+    groups = groups.where("size > 3 and least < most").groupBy("size", "same").agg(F.min("mark").alias("mark"))
+    n_parts = F.ceil(F.col("size") / _PART)
+    dealt = members.join(groups.select("mark", n_parts.alias("n_parts")), "mark").join(about.select("node", "n", "sketch"), "node")
+    # Every two parts of a group meet on their own, so a large group is spread over many tasks.
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("mark", "node"), "n_parts"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_parts") - 1)))
+    low, high = F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
+    dealt = dealt.select("mark", low, high, "part", "node", "root", F.col("n").cast("long").alias("n"), "sketch")
+    dealt = dealt.repartition("mark", "low", "high").sortWithinPartitions("mark", "low", "high")
+    return dealt.mapInArrow(_compared(nearest), "a long, b long").distinct()
+
+
 def _roots(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(node, root)`` of every node with a link.
 
-    Nodes that had a near partner meet once more, in an order for each mark, those
-    that links don't lead to yet.  Their shingles are stored by then, so no text is read again.
+    After the meetings, nodes that share a group but no root are compared twice: first
+    each is counted against the one most like it, which joins copies of one text
+    by that text, then all pairs that are still apart and may link are counted.
     """
     about = _about(nodes)
     met = _met(nodes.select(F.explode("marks").alias("mark"), "node"))
     closer = _met(_split(met, about))
     near = _near(about, _pairs(met).unionByName(_pairs(closer)).distinct())
-    sets = _shingle_sets(docs, near)
+    sets = _shingle_sets(docs, _doc_ids(near).hint("merge"))
     links = stored(_links(near, sets), "links")
     roots = smallest_reachable(links)
 
-    members = _members(met).join(sets.select("node"), "node", "left_semi").join(roots, "node", "left")
-    members = members.select("mark", "node", F.coalesce("root", "node").alias("root"), F.xxhash64("mark", "node").alias("order"))
-    dealt = members.repartition("mark").sortWithinPartitions("mark", "order")
-    apart = dealt.mapInArrow(_unlinked, "a long, b long").distinct()
-    more = stored(_links(_near(about, apart), sets), "links")
-    return roots if more.isEmpty() else smallest_reachable(links.unionByName(more))
+    members = _members(met)
+    for nearest in (True, False):
+        near = _near(about, _apart(members, about, roots, nearest))
+        if near.isEmpty():
+            break
+        if nearest:
+            # Whatever may link across roots is in these pairs, so the second time all sets are there.
+            unread = _doc_ids(near).join(about.join(sets, "node", "left_semi").select("doc_id"), "doc_id", "left_anti")
+            unread = stored(unread, "unread")
+            if not unread.isEmpty():
+                sets = sets.unionByName(_shingle_sets(docs, broadcast_if_bounded(unread))).dropDuplicates(["node"])
+        more = stored(_links(near, sets), "links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            roots = smallest_reachable(links)
+    return roots
 
 
 def _about(nodes: DataFrame) -> DataFrame:
@@ -242,10 +312,14 @@ def _near(about: DataFrame, pairs: DataFrame) -> DataFrame:
     return stored(near.select("a", "b", "n_a", "n_b", "doc_id_a", "doc_id_b"), "near-pairs")
 
 
-def _shingle_sets(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """``(node, shingles)`` of all nodes in ``near``."""
-    wanted = near.select(F.explode(F.array("doc_id_a", "doc_id_b")).alias("doc_id")).distinct()
-    sets = docs.join(wanted.hint("merge"), "doc_id", "left_semi").select("text").mapInArrow(_sets, "node long, shingles array<int>").dropDuplicates(["node"])
+def _doc_ids(near: DataFrame) -> DataFrame:
+    """A document for each node in ``near``."""
+    return near.select(F.explode(F.array("doc_id_a", "doc_id_b")).alias("doc_id")).distinct()
+
+
+def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(node, shingles)`` of the documents whose ``doc_id`` is in ``wanted``."""
+    sets = docs.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(_sets, "node long, shingles array<int>").dropDuplicates(["node"])
     return stored(sets, "shingle-sets")
 
 

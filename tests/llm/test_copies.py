@@ -28,3 +28,21 @@ def test_both_match_brute_force(spark):
     found = suffixes.repeated_passages(table).select("doc_id", "n_bytes", size, F.size("removed"), F.sha2("kept", 256))
     assert {r[0]: tuple(r[1:]) for r in found.collect()} == brute.repeats(docs)
     assert {r[0]: tuple(r[1:]) for r in jaccard.near_copies(table).collect()} == brute.components(docs)
+
+
+def test_many_edited_copies_meet_through_their_original(spark):
+    """Made-up copies that are each near the original, but not near each other."""
+    draw = random.Random(7)
+    original = [f"w{draw.randrange(10**6)}" for _ in range(304)]
+    docs = {5000: " ".join(original)}
+    for i in range(1000):
+        own = list(original)
+        for at in draw.sample(range(304), 8):
+            own[at] = f"w{draw.randrange(10**6)}"
+        docs[i] = " ".join(own)
+    sets = {d: brute.shingles(t) for d, t in docs.items()}
+    linked = {d for d, s in sets.items() if 100 * len(s & sets[5000]) >= 75 * len(s | sets[5000])}
+    assert len(linked) > 900
+    table = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in jaccard.near_copies(table).collect()}
+    assert {found[d] for d in linked} == {min(linked)}
