@@ -1,9 +1,9 @@
 """Removal of passages that an earlier document already holds, to the byte.
 
-This is prefix doubling over a sample of the suffixes.  Every 50-byte string is
-named after the smallest hash among its 16-byte strings, and strings in a row with
-one name share an anchor, so a text keeps one suffix in about eighteen.  Spark sorts
-the anchors by the rank pair of their first 16 bytes and of all bytes that their
+A sample of the suffixes is ranked by hashes.  Every 50-byte string is named after
+the smallest hash among its 16-byte strings, and strings in a row with one name
+share an anchor, so a text keeps one suffix in about eighteen.  Spark sorts the
+anchors by the rank pair of their first 16 bytes and of all bytes that their
 strings cover, and drops what is unique by the first.  Anchors equal in both are
 copies.  Where only the first ranks agree, the anchors' single 50-byte strings are
 ranked in one more sort.
