@@ -3,7 +3,7 @@
 Each task cuts its rows into shards, builds a tree of tight bounding boxes over
 each, and walks it best-first for every query: a box whose largest possible score
 is below the query's k-th best so far is never opened.  That k-th score starts
-from the queries' scores among themselves and is carried from shard to shard.
+from a few of the vectors and is carried from shard to shard.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.corpus import ship_package
 
 _FOUND = "query_id long, vec_id long, score long"
+_FIRST_ROWS = 1024  # vectors that every query is held against before the search
 
 
 def scaled_vectors(table: DataFrame, scale: int = 1024) -> DataFrame:
@@ -102,13 +103,13 @@ def search(tree: KdTree, query_ids: np.ndarray, queries: np.ndarray, k: int, bes
                     heapq.heapreplace(found, item)
 
 
-def reached_by_queries(ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
-    """For each query a score that k other queries reach, or the least integer with fewer of them."""
+def reached(ids: np.ndarray, queries: np.ndarray, row_ids: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
+    """For each query a score that k of the rows reach, or the least integer with fewer rows of other ids."""
     least = np.iinfo(np.int64).min
     floor = np.full(len(ids), least)
     for first in range(0, len(ids), 512):
-        scores = queries[first : first + 512] @ queries.T
-        scores[ids[first : first + 512, None] == ids[None, :]] = least
+        scores = queries[first : first + 512] @ rows.T
+        scores[ids[first : first + 512, None] == row_ids[None, :]] = least
         if scores.shape[1] >= k:
             floor[first : first + 512] = np.partition(scores, -k, axis=1)[:, -k]
     return floor
@@ -156,12 +157,16 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, block_rows: int =
     queries = queries.dropDuplicates(["vec_id"])
     n_blocks = -(-queries.count() // block_rows)
     found = spark.createDataFrame([], _FOUND)
+    some = vectors.limit(_FIRST_ROWS).toArrow().combine_chunks()
     for i in range(n_blocks):
         block = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)) == i).toArrow().combine_chunks()
         if not block.num_rows:
             continue
         ids, rows = np.asarray(block["vec_id"]), as_matrix(block["v"].combine_chunks())
-        sent = spark.sparkContext.broadcast((ids, rows, reached_by_queries(ids, rows, k)))
+        floor = np.full(len(ids), np.iinfo(np.int64).min)
+        if some.num_rows:
+            floor = reached(ids, rows, np.asarray(some["vec_id"]), as_matrix(some["v"].combine_chunks(), rows.shape[1]), k)
+        sent = spark.sparkContext.broadcast((ids, rows, floor))
         found = found.unionByName(vectors.mapInArrow(_search_shards(sent, k, shard_rows), _FOUND))
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -28,6 +28,13 @@ def test_odd_vectors_take_no_part(spark):
     assert result(spark, rows) == brute.nearest(rows) == {(0, 1, 4, 156672), (0, 2, 5, 156672)}
 
 
+def test_queries_from_outside_the_vectors(spark):
+    vectors = spark.createDataFrame([(i, [i, 1]) for i in range(50)], "vec_id long, v array<long>")
+    queries = spark.createDataFrame([(1000 + i, [100 + i, 100]) for i in range(20)], "vec_id long, v array<long>")
+    found = {tuple(r) for r in kdtree.top_k(vectors, queries, k=3).collect()}
+    assert found == {(1000 + i, rank, 50 - rank, (100 + i) * (50 - rank) + 100) for i in range(20) for rank in (1, 2, 3)}
+
+
 def test_empty_table_and_no_query(spark):
     assert result(spark, []) == set()
     assert result(spark, [(1, [1.0])]) == set()
