@@ -38,7 +38,7 @@ _FACTORS = mix(np.arange(1, 17, dtype=np.uint64)) | np.uint64(1)  # one hash fun
 _SPLITS = 3  # minima that each group is split by, chosen by its mark
 _ORDERS = 32  # few enough that a large group of near copies makes few different pairs
 _PART = 1024  # nodes of a group that are compared with as many others at a time
-_NODES = "doc_id long, n_shingles long, node long, sketch array<long>, minima array<long>, marks array<long>"
+_NODES = "doc_id long, digest long, n_shingles long, node long, sketch array<long>, minima array<long>, marks array<long>"
 _SINGLE = np.uint64(1)
 
 
@@ -123,13 +123,14 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 seen.add(node)
         columns = [
             batch["doc_id"],
+            batch["digest"],
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array(nodes, pa.int64()),
             _lists([sketch(s) for s in sets], pa.int64()),
             _lists([minima(s).view(np.int64) for s in sets], pa.int64()),
             _lists([m.view(np.int64) for m in marked], pa.int64()),
         ]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "sketch", "minima", "marks"])
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "n_shingles", "node", "sketch", "minima", "marks"])
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -349,6 +350,20 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``(doc_id, digest, n_shingles, root, component_id)`` for every row; rows with one ``root`` are near copies."""
+    ship_package(docs.sparkSession)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("digest"))
+    nodes = stored(docs.mapInArrow(_nodes, _NODES), "shingle-marks")
+    roots = _roots(docs, nodes.where("doc_id is not null"))
+    placed = nodes.select("doc_id", "digest", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = stored(placed, "shingle-roots")
+    smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    found = placed.join(smallest, "root", "left")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+    return found.select("doc_id", "digest", "n_shingles", "root", component.alias("component_id"))
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
 
@@ -358,13 +373,15 @@ def near_copies(docs: DataFrame) -> DataFrame:
     ``doc_id`` are judged by their own text; rows without an id take no part and
     have no component.
     """
-    ship_package(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    nodes = stored(docs.mapInArrow(_nodes, _NODES), "shingle-marks")
-    roots = _roots(docs, nodes.where("doc_id is not null"))
-    placed = nodes.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    placed = stored(placed, "shingle-roots")
-    smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    found = placed.join(smallest, "root", "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id"))
+    return _grouped(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """Of each group of near copies the row with the smallest ``doc_id``; rows without an id stay.
+
+    Rows that share an id but are no near copies of each other stay too.
+    """
+    first = _grouped(docs).where("doc_id = component_id").groupBy("doc_id", F.coalesce("root", "digest")).agg(F.min("digest").alias("_digest"))
+    marked = docs.withColumn("_digest", F.xxhash64("text"))
+    kept = marked.join(first.select("doc_id", "_digest").distinct(), ["doc_id", "_digest"], "left_semi").dropDuplicates(["doc_id", "_digest"])
+    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))

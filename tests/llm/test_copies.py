@@ -46,3 +46,11 @@ def test_many_edited_copies_meet_through_their_original(spark):
     table = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
     found = {r["doc_id"]: r["component_id"] for r in jaccard.near_copies(table).collect()}
     assert {found[d] for d in linked} == {min(linked)}
+
+
+def test_rows_with_one_id_stay_unless_they_are_near_copies(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, a), (1, b), (1, b.upper()), (2, a), (3, c), (3, c), (4, b), (5, ""), (5, None), (None, a)]
+    kept = jaccard.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = sorted((r["doc_id"] or 0, (r["text"] or "").lower()) for r in kept)
+    assert found == sorted([(0, a), (1, a), (1, b), (3, c), (5, ""), (5, "")])
