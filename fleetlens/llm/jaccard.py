@@ -8,9 +8,6 @@ on a block at least, and meet there.  What meets is first held against a
 differing shingles, and then counted shingle by shingle.  Copies with equal
 shingles are one node throughout, and in a group that shares a block every node
 meets the first one and its neighbour only, so no group turns into all its pairs.
-Each group is then split by minima of its nodes' hashes, of which linked documents
-have 75% or more in common, and ordered by further minima, so that the nodes most
-alike are neighbours when they meet again.
 
 These meetings join most of a group cheaply.  Where a group still falls into several
 components, the sketches of all its nodes are compared, and every pair across
@@ -24,7 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.joins import broadcast_if_bounded
@@ -34,11 +31,8 @@ PERCENT = 75  # of the union that two linked documents share at least
 _SKETCH_BITS = 1024
 _SMALL = 128  # sets below this are matched by single shingles, as blocks could be empty
 _MAX_BLOCKS = 64
-_FACTORS = mix(np.arange(1, 17, dtype=np.uint64)) | np.uint64(1)  # one hash function for each minimum
-_SPLITS = 3  # minima that each group is split by, chosen by its mark
-_ORDERS = 32  # few enough that a large group of near copies makes few different pairs
 _PART = 1024  # nodes of a group that are compared with as many others at a time
-_NODES = "doc_id long, digest long, n_shingles long, node long, sketch array<long>, minima array<long>, marks array<long>"
+_NODES = "doc_id long, digest long, n_shingles long, node long, sketch array<long>, marks array<long>"
 _SINGLE = np.uint64(1)
 
 
@@ -94,11 +88,6 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
-    """The smallest hash of the set under each hash function."""
-    return np.array([(shingles * factor).min() for factor in _FACTORS] if len(shingles) else [], np.uint64)
-
-
 def _lists(rows: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(rows) if rows else [], kind))
@@ -127,10 +116,9 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array(nodes, pa.int64()),
             _lists([sketch(s) for s in sets], pa.int64()),
-            _lists([minima(s).view(np.int64) for s in sets], pa.int64()),
             _lists([m.view(np.int64) for m in marked], pa.int64()),
         ]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "n_shingles", "node", "sketch", "minima", "marks"])
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "n_shingles", "node", "sketch", "marks"])
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,8 +197,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _met(marks: DataFrame) -> DataFrame:
-    """What ``_meetings`` finds in ``(mark, node)``, ordered by the columns after these two and then by node."""
-    dealt = marks.repartition("mark").sortWithinPartitions("mark", *marks.columns[2:], "node")
+    """What ``_meetings`` finds in ``(mark, node)``."""
+    dealt = marks.repartition("mark").sortWithinPartitions("mark", "node")
     return stored(dealt.mapInArrow(_meetings, "mark long, first long, before long, node long"), "shingle-meetings")
 
 
@@ -226,23 +214,6 @@ def _members(met: DataFrame) -> DataFrame:
     return met.select("mark", F.explode(both).alias("node"))
 
 
-def _split(met: DataFrame, about: DataFrame) -> DataFrame:
-    """``(mark, node, order)`` of the groups in ``met``, with new marks for those that also share a minimum."""
-    members = _members(met).join(about.select("node", "minima"), "node")
-
-    def part(i: int) -> Column:
-        # The mark chooses one of _ORDERS draws of four minima: one to split by, 21 bits of each other to order by.
-        draw = (F.pmod("mark", F.lit(_ORDERS)) + 11 * i) % _ORDERS
-        drawn = [F.get("minima", F.pmod(F.xxhash64(draw, F.lit(k)), F.lit(len(_FACTORS))).cast("int")) for k in range(4)]
-        order = F.lit(0).cast("long")
-        for minimum in drawn[1:]:
-            order = F.shiftleft(order, 21).bitwiseOR(minimum.bitwiseAND(F.lit((1 << 21) - 1)))
-        return F.struct(F.xxhash64("mark", F.lit(i), drawn[0]).alias("mark"), order.alias("order"))
-
-    parts = members.select("node", F.explode(F.array(*(part(i) for i in range(_SPLITS)))).alias("part"))
-    return parts.select("part.mark", "node", "part.order")
-
-
 def _apart(members: DataFrame, about: DataFrame, roots: DataFrame, nearest: bool) -> DataFrame:
     """Node pairs ``(a, b)`` with different roots that share a group and may link; see ``_may_link``."""
     members = members.join(roots, "node", "left").select("mark", "node", F.coalesce("root", "node").alias("root"))
@@ -270,8 +241,7 @@ def _roots(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """
     about = _about(nodes)
     met = _met(nodes.select(F.explode("marks").alias("mark"), "node"))
-    closer = _met(_split(met, about))
-    near = _near(about, _pairs(met).unionByName(_pairs(closer)).distinct())
+    near = _near(about, _pairs(met).distinct())
     sets = _shingle_sets(docs, _doc_ids(near).hint("merge"))
     links = stored(_links(near, sets), "links")
     roots = smallest_reachable(links)
@@ -296,7 +266,7 @@ def _roots(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _about(nodes: DataFrame) -> DataFrame:
     """One row per node: its size, one document that has it, and its sketch."""
-    about = nodes.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("n"), F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"), F.first("minima").alias("minima"))
+    about = nodes.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("n"), F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
     return stored(about, "shingle-nodes")
 
 
