@@ -49,18 +49,33 @@ def edits(passage: bytes, region: bytes, budget: int) -> int:
 class PassageIndex:
     """The q-grams of all passages: stretches of ``length`` bytes of each item, half overlapping.
 
-    Items shorter than that are one passage; those too short for the lemma at
-    their budget, and below ``min_bytes``, are left out.
+    Items shorter than that are one passage; those below ``min_bytes`` must be held
+    exactly.  A text with none of an item's passages is searched for every other
+    stretch of ``length`` bytes of it, and one or more of these count as one passage.
     """
 
     def __init__(self, items: Iterable[tuple[int, str]], length: int = 100, rate: float = 0.05, min_bytes: int = 24):
-        self.items, self.passages = [], []
+        self.items, self.passages, self.short = [], [], []
+        self.length, self.rate, self.wholes, whole, offset, fresh = length, rate, [], [], [], []
         for item_id, text in items:
             data = text.lower().encode()
-            starts = range(0, max(1, len(data) - length // 2), length // 2)
-            for start in starts if len(data) >= min_bytes else ():
+            if len(data) < min_bytes:
+                if data.strip():
+                    self.short.append((item_id, data))
+                continue
+            covered = 0
+            for start in range(0, max(1, len(data) - length // 2), length // 2):
+                start = max(0, min(start, len(data) - length))
                 self.items.append(item_id)
-                self.passages.append(data[max(0, min(start, len(data) - length)) :][:length])
+                self.passages.append(data[start:][:length])
+                whole.append(len(self.wholes))
+                offset.append(start)
+                fresh.append(covered - start)
+                covered = start + len(self.passages[-1]) - Q + 1
+            self.wholes.append((item_id, data))
+        # Each passage's item, its place there, and its first q-gram that the passage before doesn't have.
+        self.whole, self.offset, self.fresh = (np.array(x, np.int64) for x in (whole, offset, fresh))
+        self.longest = max((len(data) for _, data in self.wholes), default=0)
         sizes = np.array([len(p) for p in self.passages], np.int64)
         self.budget = (sizes * rate).astype(np.int64)
         self.least = sizes + 1 - Q * (self.budget + 1)
@@ -101,10 +116,16 @@ class PassageIndex:
     def search(self, texts: list[bytes]) -> list[dict[int, tuple[int, int]]]:
         """For each text its leaked items: passages found and the fewest edits among them."""
         out: list[dict[int, tuple[int, int]]] = [{} for _ in texts]
-        for first, last in blocks(texts) if self.passages else ():
+        for first, last in blocks(texts):
             data = b"\0".join(texts[first:last])
             ends = np.cumsum([len(t) + 1 for t in texts[first:last]])
-            if len(data) < Q:
+            for item, short in self.short:
+                at = data.find(short)
+                while at >= 0:
+                    text = int(np.searchsorted(ends, at, side="right"))
+                    out[first + text].setdefault(item, {})[short] = 0
+                    at = data.find(short, int(ends[text]))
+            if len(data) < Q or not self.passages:
                 continue
             places, found = self._shared(np.frombuffer(data, np.uint8))
             counts = self.count[found]
@@ -122,8 +143,45 @@ class PassageIndex:
                 region = data[max(low, start - budget) : min(high, start + 2 * self.band + len(self.passages[p]) + budget)]
                 if (n := edits(self.passages[p], region, budget)) <= budget:
                     self._add(out[first + text], p, n)
+            self._search_between(data, ends, np.repeat(places, counts), hits, out[first:last])
         return [{item: (len(found), min(found.values())) for item, found in leaks.items()} for leaks in out]
 
+    def _search_between(self, data: bytes, ends: np.ndarray, places: np.ndarray, hits: np.ndarray, out: list[dict]) -> None:
+        """Adds items of which a text holds ``length`` bytes that are none of the passages."""
+        budget = int(self.length * self.rate)
+        least, band = self.length + 1 - Q * (budget + 1), budget + 1
+        owner = self.owner[hits]
+        kept = self.place[hits] >= self.fresh[owner]
+        places, whole, at = places[kept], self.whole[owner[kept]], (self.offset[owner] + self.place[hits])[kept]
+        text = np.searchsorted(ends, places, side="right")
+        diagonal = places - at + self.longest + band
+        keys = np.tile(text * len(self.wholes) + whole, 2) << 32 | np.concatenate((diagonal // band, diagonal // band - 1))
+        order = np.argsort(keys, kind="stable")
+        found, starts, shared = np.unique(keys[order], return_index=True, return_counts=True)
+        enough = shared >= least
+        at, before = np.tile(at, 2)[order], {t: set(leaks) for t, leaks in enumerate(out) if leaks}
+        for key, start, n_shared in zip(*(x[enough].tolist() for x in (found, starts, shared))):
+            t, w = divmod(key >> 32, len(self.wholes))
+            item, passages = self.wholes[w]
+            if len(passages) <= self.length or item in before.get(t, ()):
+                continue
+            held = np.zeros(len(passages) + 1, np.int64)
+            held[at[start : start + n_shared] + 1] = 1
+            held = np.cumsum(held)
+            grams = self.length - Q + 1
+            dense = held[grams : len(held) - Q + 1] - held[: len(held) - Q + 1 - grams]
+            low, high = (int(ends[t - 1]) if t else 0), int(ends[t]) - 1
+            shift = (key & 0xFFFFFFFF) * band - self.longest - band
+            best = budget + 1
+            for s in np.argsort(-dense, kind="stable")[: int((dense >= least).sum())].tolist():
+                region = data[max(low, s + shift - budget) : max(low, min(high, s + shift + 2 * band + self.length + budget))]
+                best = min(best, edits(passages[s : s + self.length], region, budget))
+                if not best:
+                    break
+            if best <= budget:
+                leaks = out[t].setdefault(item, {})
+                leaks[None] = min(best, leaks.get(None, best))
+
     def _add(self, leaks: dict, passage: int, n: int) -> None:
         found = leaks.setdefault(self.items[passage], {})
         found[passage] = min(n, found.get(passage, n))

@@ -52,6 +52,18 @@ def test_no_passage_within_the_budget_is_missed():
         assert leaks == expected
 
 
+def test_every_stretch_of_a_passage_length_is_found():
+    draw = random.Random(11)
+    item, other = prose(draw, 120), prose(draw, 60)
+    index = contamination.PassageIndex([(1, item), (2, "so it is"), (3, other), (4, " ")])
+    starts = range(0, len(item) - 100, 7)
+    quotes = [item[s : s + 100] for s in starts]
+    texts = [f"{'#' * (i % 9)}{edited(draw, q, i % 5)}## {'#' * 30}" for i, q in enumerate(quotes)]
+    found = index.search([t.encode() for t in [*texts, "well, so it is.", item[120:200]]])
+    assert [set(leaks) for leaks in found] == [{1}] * len(texts) + [{2}, set()]
+    assert all(leaks[1][1] <= 5 for leaks in found[:-2])
+
+
 def test_documents_and_odd_rows(spark):
     draw = random.Random(10)
     item = prose(draw, 40)
