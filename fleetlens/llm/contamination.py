@@ -11,13 +11,14 @@ compared as lower-cased UTF-8, a byte being one character.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.corpus import blocks, ship_package
+from fleetlens.llm.corpus import blocks, ship_package, stored
 
 Q = 8  # q-grams fill a 64-bit number
 LEAKS = "array<struct<item_id: long, n_passages: int, edits: int>>"
@@ -191,7 +192,9 @@ def leaks(spark: SparkSession, benchmark: DataFrame, text: Column, block_bytes:
     """A column of the benchmark items (``item_id, text``) of which a text holds passages; see ``PassageIndex``.
 
     Items go out in blocks of about ``block_bytes``, each broadcast as an index of
-    its own.  Null or empty texts and items have no passages.
+    its own, and a task holds all of them; ``leaked_items`` and ``without_leaks``
+    search a large benchmark part by part.  Null or empty texts and items have no
+    passages.
     """
     ship_package(spark)
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
@@ -212,7 +215,32 @@ def _search(index):
     return search
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage."""
-    found = leaks(docs.sparkSession, benchmark, F.col("text"), **options)
-    return docs.withColumn("_leaks", found).where(F.size("_leaks") == 0).drop("_leaks")
+def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
+    """The benchmark in parts of about ``part_bytes``."""
+    n_parts = (benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes + 1
+    # Seeded, so that a part's items still fall into all blocks.
+    part = F.pmod(F.xxhash64(F.lit("part"), "item_id", "text"), F.lit(n_parts))
+    return [benchmark.where(part == i) for i in range(n_parts)] if n_parts > 1 else [benchmark]
+
+
+def leaked_items(docs: DataFrame, benchmark: DataFrame, part_bytes: int = 16 << 20, **options) -> DataFrame:
+    """``(doc_id, item_id, n_passages, edits)`` for each item that a document holds passages of.
+
+    Each part's matches are stored before the next part is sent, so a task holds one at a time.
+    """
+    parts, found = _parts(benchmark, part_bytes), []
+    for part in parts:
+        leak = F.explode(leaks(docs.sparkSession, part, F.col("text"), **options)).alias("leak")
+        rows = docs.select("doc_id", leak).select("doc_id", "leak.*")
+        found.append(stored(rows, "leaks") if len(parts) > 1 else rows)
+    return reduce(DataFrame.unionByName, found)
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, part_bytes: int = 16 << 20, **options) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark passage; what one part leaves is stored before the next is sent."""
+    parts = _parts(benchmark, part_bytes)
+    for part in parts:
+        found = leaks(docs.sparkSession, part, F.col("text"), **options)
+        docs = docs.withColumn("_leaks", found).where(F.size("_leaks") == 0).drop("_leaks")
+        docs = stored(docs, "unleaked") if len(parts) > 1 else docs
+    return docs

@@ -117,6 +117,4 @@ def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds passages of benchmark items, with the items."""
-    found = contamination.leaks(spark, table(spark, data_dir, "benchmark"), F.col("text"))
-    docs = table(spark, data_dir, "documents").select("doc_id", F.explode(found).alias("leak"))
-    return docs.select("doc_id", "leak.*")
+    return contamination.leaked_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

@@ -77,3 +77,16 @@ def test_documents_and_odd_rows(spark):
     assert contamination.without_leaks(docs.limit(0), benchmark).count() == 0
     found = docs.select("doc_id", F.explode(contamination.leaks(spark, benchmark, F.col("text"), block_bytes=10)).alias("leak"))
     assert {(r[0], r[1]["item_id"], r[1]["edits"]) for r in found.collect()} == {(d, 7, 0) for d in (1, 5, 6, None)}
+
+
+def test_a_task_holds_one_part_of_a_large_benchmark(spark, monkeypatch):
+    draw = random.Random(12)
+    items = [(i, prose(draw, 30)) for i in range(6)]
+    docs = spark.createDataFrame([(i, f"{text} and more") for i, text in items] + [(9, prose(draw, 50))], "doc_id long, text string")
+    benchmark, sent = spark.createDataFrame(items, "item_id long, text string"), []
+    send = contamination.leaks
+    monkeypatch.setattr(contamination, "leaks", lambda spark, part, *a, **b: sent.append(part.count()) or send(spark, part, *a, **b))
+    found = contamination.leaked_items(docs, benchmark, part_bytes=300)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i) for i in range(6)}
+    assert sum(sent) == 6 and max(sent) < 6
+    assert [r["doc_id"] for r in contamination.without_leaks(docs, benchmark, part_bytes=300).collect()] == [9]
