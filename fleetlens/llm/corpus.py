@@ -49,6 +49,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def attached(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined with ``values``, which holds one row for each ``key``.
+
+    Keys with over 1/10,000 of the rows each, so 10,000 keys at most, are broadcast;
+    their rows stay where they are and never meet in one task.  Both tables are read
+    twice and should be stored.
+    """
+    share = F.col("count") * 10_000 > rows.select(F.count("*")).scalar()
+    heavy = stored(values.join(rows.groupBy(key).count().where(share).select(key), key), "heavy-keys")
+    others = rows.join(F.broadcast(heavy.select(key)), key, "left_anti").join(values, key)
+    return rows.join(F.broadcast(heavy), key).unionByName(others)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and leave every other character as it is."""
     return F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())

@@ -12,7 +12,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import contamination, jaccard, kdtree, lines, pieces, suffixes, tokens, toxicity, urls, warc
+from fleetlens.llm import (
+    codes,
+    contamination,
+    jaccard,
+    kdtree,
+    lines,
+    merkle,
+    pieces,
+    simhash,
+    suffixes,
+    tokens,
+    toxicity,
+    urls,
+    warc,
+)
+from fleetlens.llm.corpus import stored
 from fleetlens.plans.workspace import run_folder
 
 URL_RULES = (
@@ -118,3 +133,40 @@ def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds passages of benchmark items, with the items."""
     return contamination.leaked_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def link_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its SimHash fingerprint and the smallest document that near duplicates connect it with."""
+    found = simhash.near_duplicates(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.withColumn("fingerprint", simhash.as_hex(F.col("fingerprint")))
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector its code, the code's error, the error of its label, and a digest of the codebooks."""
+    coded, books = codes.compress(table(spark, data_dir, "embeddings"))
+    return codes.with_label_errors(coded).select(
+        "vec_id", "code", "error", "label_error", F.lit(codes.books_digest(books)).alias("codebooks_sha256")
+    )
+
+
+def verify_copies(docs: DataFrame, copy: str) -> DataFrame:
+    """Holds the column ``copy``, texts as they were received, against a manifest of ``docs``.
+
+    The manifest's leaves are all columns of ``documents``, grouped by source.  Per
+    document: its leaf, the source's root, the manifest's root, a digest of the proof,
+    the root that the copy leads to and whether that is the manifest's.
+    """
+    about = [merkle.field(F.col(c)) for c in ("doc_id", "source", "lang", "n_chars")]
+    received = merkle.digest(*about, merkle.field(F.col(copy)))
+    leaves = docs.select("doc_id", "source", merkle.digest(*about, merkle.field(F.col("text"))).alias("digest"), received.alias("received"))
+    proofs = merkle.prove(stored(leaves, "document-digests"), "source", ["doc_id"])
+    folded = proofs.withColumn("folded_root", merkle.folded(F.col("received"), F.col("path")))
+    return folded.select(
+        "doc_id",
+        F.col("digest").alias("leaf"),
+        "subroot",
+        "root",
+        F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
