@@ -17,7 +17,7 @@ ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _package = tempfile.TemporaryDirectory(prefix="fleetlens-")
 
@@ -42,11 +42,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to a new folder under the shared root and read back.
 
     Cuts the lineage: a lost executor costs later stages a file read, not the
-    work that made the rows.
+    work that made the rows.  The write's shuffle files are dropped as soon as it is
+    done, so steps in a row don't add up on the executors' disks.
     """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, run_folder(df.sparkSession, name)
+    before = spark.conf.get(_DROP_SHUFFLES, None)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_DROP_SHUFFLES)
+        else:
+            spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def attached(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:

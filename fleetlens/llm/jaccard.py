@@ -10,13 +10,14 @@ shingles are one node throughout, and in a group that shares a block every node
 meets the first one and its neighbour only, so no group turns into all its pairs.
 
 These meetings join most of a group cheaply.  Where a group still falls into several
-components, the sketches of all its nodes are compared, and every pair across
-components that may link is counted, so no link is left out.
+components, the sketches of all its nodes are compared, and those that may link
+across components are counted against each other, so no link is left out.  Such a
+group returns only the links that join components, never its pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -24,14 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.joins import broadcast_if_bounded
-from fleetlens.llm.corpus import SpanHashes, blocks, mix, ship_package, stored
+from fleetlens.llm.corpus import SpanHashes, attached, blocks, mix, ship_package, stored
 
 PERCENT = 75  # of the union that two linked documents share at least
 _SKETCH_BITS = 1024
 _SMALL = 128  # sets below this are matched by single shingles, as blocks could be empty
 _MAX_BLOCKS = 64
-_PART = 1024  # nodes of a group that are compared with as many others at a time
+_PART = 2048  # nodes of a group that are compared with as many others at a time
+_PART_SHINGLES = 1 << 20  # the same for their shingles
 _NODES = "doc_id long, digest long, n_shingles long, node long, sketch array<long>, marks array<long>"
 _SINGLE = np.uint64(1)
 
@@ -140,60 +141,93 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["mark", "first", "before", "node"])
 
 
-def _may_link(rows: np.ndarray, sketches: np.ndarray, nearest: bool) -> np.ndarray:
-    """Node pairs across roots that sizes and sketches allow to link, from rows ``(part, node, root, n)`` of one or two parts.
-
-    With ``nearest`` only each node's pair with the fewest differing bits.
-    """
-    part, node, root, n = rows.T
-    if not len(rows) or (root == root[0]).all():
-        return np.zeros((0, 2), np.int64)
-    a, b = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
-    total = n[a, None] + n[b]
-    most = total * (100 - PERCENT) // (100 + PERCENT)
-    # A quarter of the bits rules out most pairs.
-    differing = np.zeros(total.shape, np.uint16)
-    for word in sketches.T[:4]:
-        differing += np.bitwise_count(word[a, None] ^ word[b])
-    i, j = np.nonzero((differing <= most) & (root[a, None] != root[b]) & (np.abs(n[a, None] - n[b]) <= most))
-    bits = np.bitwise_count(sketches[a[i]] ^ sketches[b[j]]).sum(axis=1, dtype=np.int64)
-    near = bits <= most[i, j]
-    i, j, bits = a[i[near]], b[j[near]], bits[near]
-    if nearest:
-        order = np.argsort(bits, kind="stable")
-        i, j = i[order], j[order]
-        first = np.union1d(np.unique(i, return_index=True)[1], np.unique(j, return_index=True)[1])
-        i, j = i[first], j[first]
-    return np.sort(np.stack((node[i], node[j]), 1), axis=1)
-
-
-def _compared(nearest: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """``_may_link`` for each run of rows with equal ``(mark, low, high)``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, sketches = np.zeros((0, 7), np.int64), np.zeros((0, _SKETCH_BITS // 64), np.uint64)
-        for batch in chain(batches, [None]):
+def _promising(node: np.ndarray, root: np.ndarray, n: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """The nodes that sizes and sketches allow to link with a node of another root."""
+    found = np.zeros(len(node), bool)
+    for first in range(0, len(node), 256):
+        own = slice(first, first + 256)
+        total = n[own, None] + n
+        most = total * (100 - PERCENT) // (100 + PERCENT)
+        near = (root[own, None] != root) & (np.abs(n[own, None] - n) <= most)
+        # A quarter of the bits rules out most pairs.
+        differing = np.zeros(total.shape, np.uint16)
+        for word in sketches.T[:4]:
+            differing += np.bitwise_count(word[own, None] ^ word)
+        i, j = np.nonzero(near & (differing <= most))
+        for start in range(0, len(i), 1 << 16):
+            a, b = i[start : start + (1 << 16)], j[start : start + (1 << 16)]
+            bits = np.bitwise_count(sketches[first + a] ^ sketches[b]).sum(axis=1, dtype=np.int64)
+            near_by = bits <= most[a, b]
+            found[first + a[near_by]] = found[b[near_by]] = True
+    return node[found]
+
+
+def _joining(node: np.ndarray, root: np.ndarray, shingles: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that join nodes of different roots: one for each root that others lead to."""
+    sizes = np.array([len(s) for s in shingles])
+    starts = np.cumsum(sizes) - sizes
+    terms = np.unique(np.concatenate(shingles), return_inverse=True)[1]
+    own, left, links = np.zeros(terms.max() + 1, np.int64), np.ones(len(node), bool), []
+    while left.any():
+        # Nodes of one root are joined already, so they are reached together.
+        values, counts = np.unique(root[left], return_counts=True)
+        reached = np.flatnonzero(left & (root == values[counts.argmax()])).tolist()
+        left[reached] = False
+        while reached and left.any():
+            i = reached.pop()
+            own[terms[starts[i] : starts[i] + sizes[i]]] = 1
+            common = np.add.reduceat(own[terms], starts)
+            own[terms[starts[i] : starts[i] + sizes[i]]] = 0
+            linked = np.flatnonzero(left & (common * 100 >= (sizes + sizes[i] - common) * PERCENT))
+            for other, j in zip(*np.unique(root[linked], return_index=True)):
+                links.append((int(node[i]), int(node[linked[j]])))
+                joined = np.flatnonzero(left & (root == other))
+                left[joined] = False
+                reached += joined.tolist()
+    return links
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The runs of rows with equal ``(mark, low, high)``."""
+    held: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        if batch is None or batch.num_rows:
+            keys = None if batch is None else np.stack([np.asarray(batch[c]) for c in ("mark", "low", "high")], 1)
+            if held and (batch is None or (keys[0] != last).any()):
+                yield pa.Table.from_batches(held)
+                held = []
             if batch is not None:
-                rows = np.concatenate((rows, np.stack([np.asarray(c) for c in batch.columns[:7]], 1)))
-                added = np.asarray(batch.column(7).flatten()).view(np.uint64)
-                sketches = np.concatenate((sketches, added.reshape(-1, sketches.shape[1])))
-            bounds = [0, *(np.flatnonzero((rows[1:, :3] != rows[:-1, :3]).any(axis=1)) + 1).tolist()]
-            if batch is None:
-                bounds.append(len(rows))
-            for start, end in zip(bounds, bounds[1:]):
-                pairs = _may_link(rows[start:end, 3:], sketches[start:end], nearest)
-                if len(pairs):
-                    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-            rows, sketches = rows[bounds[-1] :], sketches[bounds[-1] :]
+                bounds = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
+                for start, end in zip(bounds, bounds[1:]):
+                    if start:
+                        yield pa.Table.from_batches(held)
+                        held = []
+                    held.append(batch.slice(start, end - start))
+                last = keys[-1]
+
+
+def _promising_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group in _groups(batches):
+        node, root, n = (np.asarray(group[c]) for c in ("node", "root", "n"))
+        sketches = np.asarray(group["sketch"].combine_chunks().flatten()).view(np.uint64).reshape(len(node), -1)
+        yield pa.RecordBatch.from_arrays([pa.array(_promising(node, root, n, sketches))], ["node"])
 
-    return run
+
+def _joining_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group in _groups(batches):
+        sets = group["shingles"].combine_chunks()
+        values, bounds = np.asarray(sets.flatten()), np.cumsum([0, *np.asarray(sets.value_lengths())])
+        shingles = [values[a:b] for a, b in zip(bounds, bounds[1:])]
+        links = _joining(np.asarray(group["node"]), np.asarray(group["root"]), shingles)
+        a, b = zip(*links) if links else ([], [])
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = list(shingle_hashes([(t or "").encode() for t in batch["text"].to_pylist()]))
-        short = [np.unique(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets]
-        yield pa.RecordBatch.from_arrays([pa.array([_node(s) for s in sets], pa.int64()), _lists(short, pa.int32())], ["node", "shingles"])
+        hashes = _lists([s.view(np.int64) for s in sets], pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array([_node(s) for s in sets], pa.int64()), hashes], ["node", "shingles"])
 
 
 def _met(marks: DataFrame) -> DataFrame:
@@ -214,30 +248,33 @@ def _members(met: DataFrame) -> DataFrame:
     return met.select("mark", F.explode(both).alias("node"))
 
 
-def _apart(members: DataFrame, about: DataFrame, roots: DataFrame, nearest: bool) -> DataFrame:
-    """Node pairs ``(a, b)`` with different roots that share a group and may link; see ``_may_link``."""
-    members = members.join(roots, "node", "left").select("mark", "node", F.coalesce("root", "node").alias("root"))
+def _apart(members: DataFrame, about: DataFrame, roots: DataFrame, across: bool) -> DataFrame:
+    """``(mark, low, high, node, root)`` of the groups whose nodes have several roots, in parts.
+
+    Without ``across`` the nodes of each part meet among themselves, with it every two
+    parts of a group meet, so a large group is spread over many tasks.
+    """
+    rooted = members.join(roots, "node", "left").join(about.select("node", "n"), "node")
+    rooted = stored(rooted.select("mark", "node", F.coalesce("root", "node").alias("root"), "n"), "group-members")
     same = F.bit_xor(F.xxhash64("node")).alias("same")
-    groups = members.groupBy("mark").agg(F.count("*").alias("size"), F.min("root").alias("least"), F.max("root").alias("most"), same)
+    parts = F.ceil(F.greatest(F.count("*") / _PART, F.sum("n") / _PART_SHINGLES)).cast("long").alias("n_parts")
+    groups = rooted.groupBy("mark").agg(F.count("*").alias("size"), F.min("root").alias("least"), F.max("root").alias("most"), same, parts)
     # In groups of up to three all have met; of groups with the same members one will do.
-    groups = groups.where("size > 3 and least < most").groupBy("size", "same").agg(F.min("mark").alias("mark"))
-    n_parts = F.ceil(F.col("size") / _PART)
-    dealt = members.join(groups.select("mark", n_parts.alias("n_parts")), "mark").join(about.select("node", "n", "sketch"), "node")
-    # Every two parts of a group meet on their own, so a large group is spread over many tasks.
-    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("mark", "node"), "n_parts"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_parts") - 1)))
-    low, high = F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
-    dealt = dealt.select("mark", low, high, "part", "node", "root", F.col("n").cast("long").alias("n"), "sketch")
-    dealt = dealt.repartition("mark", "low", "high").sortWithinPartitions("mark", "low", "high")
-    return dealt.mapInArrow(_compared(nearest), "a long, b long").distinct()
+    groups = groups.where("size > 3 and least < most").groupBy("size", "same").agg(F.min_by(F.struct("mark", "n_parts"), "mark").alias("group"))
+    groups = stored(groups.select("group.*").where(F.lit(not across) | (F.col("n_parts") > 1)), "groups-apart")
+    dealt = attached(rooted.select("mark", "node", "root"), groups, "mark")
+    part = F.pmod(F.xxhash64("mark", "node"), "n_parts")
+    if not across:
+        return dealt.select("mark", part.alias("low"), part.alias("high"), "node", "root")
+    dealt = dealt.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_parts") - 1)))
+    return dealt.select("mark", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node", "root")
 
 
 def _roots(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(node, root)`` of every node with a link.
 
-    After the meetings, nodes that share a group but no root are compared twice: first
-    each is counted against the one most like it, which joins copies of one text
-    by that text, then all pairs that are still apart and may link are counted.
+    After the meetings, nodes that share a group but no root are compared: first in
+    parts of their group, which settles most groups, then in what is left part by part.
     """
     about = _about(nodes)
     met = _met(nodes.select(F.explode("marks").alias("mark"), "node"))
@@ -246,21 +283,18 @@ def _roots(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     links = stored(_links(near, sets), "links")
     roots = smallest_reachable(links)
 
-    members = _members(met)
-    for nearest in (True, False):
-        near = _near(about, _apart(members, about, roots, nearest))
-        if near.isEmpty():
+    members, place = _members(met), ["mark", "low", "high"]
+    for across in (False, True):
+        apart = stored(_apart(members, about, roots, across), "nodes-apart")
+        if apart.isEmpty():
             break
-        if nearest:
-            # Whatever may link across roots is in these pairs, so the second time all sets are there.
-            unread = _doc_ids(near).join(about.join(sets, "node", "left_semi").select("doc_id"), "doc_id", "left_anti")
-            unread = stored(unread, "unread")
-            if not unread.isEmpty():
-                sets = sets.unionByName(_shingle_sets(docs, broadcast_if_bounded(unread))).dropDuplicates(["node"])
-        more = stored(_links(near, sets), "links")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            roots = smallest_reachable(links)
+        held = apart.join(about.select("node", F.col("n").cast("long").alias("n"), "sketch"), "node").repartition(*place).sortWithinPartitions(*place)
+        promising = stored(held.mapInArrow(_promising_nodes, "node long").distinct(), "promising-nodes")
+        unread = about.join(promising, "node", "left_semi").join(sets, "node", "left_anti").select("doc_id")
+        sets = sets.unionByName(_shingle_sets(docs, stored(unread, "unread")))
+        full = apart.join(promising, "node", "left_semi").join(sets, "node").repartition(*place).sortWithinPartitions(*place)
+        links = links.unionByName(stored(full.mapInArrow(_joining_links, "a long, b long"), "links"))
+        roots = smallest_reachable(links)
     return roots
 
 
@@ -290,7 +324,7 @@ def _doc_ids(near: DataFrame) -> DataFrame:
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``(node, shingles)`` of the documents whose ``doc_id`` is in ``wanted``."""
-    sets = docs.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(_sets, "node long, shingles array<int>").dropDuplicates(["node"])
+    sets = docs.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(_sets, "node long, shingles array<long>").dropDuplicates(["node"])
     return stored(sets, "shingle-sets")
 
 
@@ -329,7 +363,8 @@ def _grouped(docs: DataFrame) -> DataFrame:
     placed = nodes.select("doc_id", "digest", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     placed = stored(placed, "shingle-roots")
     smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    found = placed.join(smallest, "root", "left")
+    rootless = placed.where("root is null").withColumn("component_id", F.lit(None).cast("long"))
+    found = attached(placed.where("root is not null"), stored(smallest, "components"), "root").unionByName(rootless)
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return found.select("doc_id", "digest", "n_shingles", "root", component.alias("component_id"))
 
@@ -351,7 +386,8 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
 
     Rows that share an id but are no near copies of each other stay too.
     """
-    first = _grouped(docs).where("doc_id = component_id").groupBy("doc_id", F.coalesce("root", "digest")).agg(F.min("digest").alias("_digest"))
-    marked = docs.withColumn("_digest", F.xxhash64("text"))
-    kept = marked.join(first.select("doc_id", "_digest").distinct(), ["doc_id", "_digest"], "left_semi").dropDuplicates(["doc_id", "_digest"])
-    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    groups = _grouped(docs).where("doc_id = component_id").groupBy("doc_id", F.coalesce("root", "digest"))
+    first = groups.agg(F.min("digest").alias("digest")).select(F.struct("doc_id", "digest").alias("place")).distinct()
+    marked = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest")).alias("place"), F.struct("*").alias("own"))
+    kept = marked.join(first, "place", "left_semi").dropDuplicates(["place"])
+    return kept.select("own.*").unionByName(docs.where("doc_id is null"))
