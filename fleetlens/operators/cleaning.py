@@ -7,6 +7,8 @@ never shuffles the trips.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,14 +118,13 @@ def clean_condition(dataset: str, settings: Settings = DEFAULT):
     """Row predicate of the cleaning rules, except the service-area membership.
 
     A NULL anywhere in a tested column makes the predicate NULL, which a
-    filter treats as false, so missing times, origins or amounts fail.
+    filter treats as false, so missing times or amounts fail.
     """
     cond = (
         (F.col("pickup_datetime") >= ts_literal(settings.period_start))
         & (F.col("pickup_datetime") < ts_literal(settings.period_end))
         & (F.col("duration_min") > 0)
         & (F.col("duration_min") <= F.lit(settings.max_duration_min))
-        & F.col("PULocationID").isNotNull()
     )
     if dataset in METERED:
         cond = (
@@ -152,8 +153,8 @@ def clean_feed(
     ).select(*standardized.columns)
 
 
-def to_clean_trip_columns(cleaned: DataFrame, dataset: str) -> DataFrame:
-    """Project a cleaned feed onto the combined cleaned-trip columns."""
+def to_clean_trip_columns(cleaned: DataFrame, dataset: str, extra: Sequence[str] = ()) -> DataFrame:
+    """Project a cleaned feed onto the combined cleaned-trip columns and those in ``extra``."""
     cols = set(cleaned.columns)
     typed = {
         "trip_distance": "double",
@@ -168,7 +169,7 @@ def to_clean_trip_columns(cleaned: DataFrame, dataset: str) -> DataFrame:
             out.append(F.col(name))
         else:
             out.append(F.lit(None).cast(typed[name]).alias(name))
-    return cleaned.select(*out)
+    return cleaned.select(*out, *extra)
 
 
 class CleanTrips:
@@ -205,6 +206,14 @@ class CleanTrips:
             "duration_min",
         )
 
+    def anywhere(self) -> DataFrame:
+        """Trips of all feeds that pass every rule but the one on their origin, in the combined columns."""
+        out = None
+        for name in FEEDS:
+            part = to_clean_trip_columns(self.standardized[name].where(clean_condition(name, self.settings)), name)
+            out = part if out is None else out.unionByName(part)
+        return out
+
     def all_feeds(self) -> DataFrame:
         """All three cleaned feeds in the combined cleaned-trip columns."""
         out = None

@@ -2,15 +2,18 @@
 
 Each candidate base carries one array of ``weight * minutes`` over all zones,
 in zone order.  Weights are never negative, so the cost of a set of bases is
-the sum of the element-wise minimum of its arrays.  Sets are enumerated as
-increasing index tuples by repeated ``explode(sequence(...))``, each step
-joining the next candidate's array from a broadcast table bounded by the
-zone count.  The search is exact; it refuses to start when the number of sets
-exceeds a configured bound rather than silently trimming candidates.
+the sum of the element-wise minimum of its arrays.
+
+Most sets are ruled out before they are built.  Prices on being served, one for each
+zone, give every candidate a reduced cost, and a set costs at least the sum of the
+prices and of its candidates' reduced costs.  A good set, found by swaps, costs a
+known amount, and only sets whose bound doesn't exceed it are listed, by Spark, and
+costed in full.  So the search is exact.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,30 +41,93 @@ def candidate_cost_vectors(matrix: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
+def good_set(costs: np.ndarray, p: int) -> tuple[list[int], float]:
+    """Rows of ``costs`` with a low sum of column minima: one by one, then swapped while that helps."""
+    chosen: list[int] = []
+    for _ in range(p):
+        held = costs[chosen].min(axis=0) if chosen else np.full(costs.shape[1], np.inf)
+        totals = np.minimum(costs, held).sum(axis=1)
+        totals[chosen] = np.inf
+        chosen.append(int(totals.argmin()))
+    best = costs[chosen].min(axis=0).sum()
+    while True:
+        swaps = []
+        for i in range(p):
+            rest = chosen[:i] + chosen[i + 1 :]
+            held = costs[rest].min(axis=0) if rest else np.full(costs.shape[1], np.inf)
+            totals = np.minimum(costs, held).sum(axis=1)
+            totals[rest] = np.inf
+            swaps.append((totals.min(), i, int(totals.argmin())))
+        total, i, new = min(swaps)
+        if total >= best:
+            return chosen, float(best)
+        chosen[i], best = new, total
+
+
+def reduced_costs(costs: np.ndarray, p: int, known: float, rounds: int = 400) -> tuple[np.ndarray, float]:
+    """Zone prices' sum and each candidate's reduced cost, from the prices with the highest bound found.
+
+    Any prices give a valid bound; each round raises the price of zones that the ``p``
+    cheapest candidates leave out and lowers that of zones which several would serve.
+    """
+    prices, best, pace = costs.min(axis=0), (-np.inf, None, None), 1.0
+    since = 0
+    for _ in range(rounds):
+        served = costs < prices
+        reduced = np.where(served, costs - prices, 0.0).sum(axis=1)
+        cheapest = np.argpartition(reduced, p - 1)[:p]
+        bound, since = prices.sum() + reduced[cheapest].sum(), since + 1
+        if bound > best[0]:
+            best, since = (bound, reduced, prices.sum()), 0
+        direction = 1.0 - served[cheapest].sum(axis=0)
+        if known - bound <= 1e-12 * abs(known) or not direction.any():
+            break
+        if since == 20:
+            pace, since = pace / 2, 0
+        prices = prices + pace * (known - bound) / (direction @ direction) * direction
+    return best[1], float(best[2])
+
+
 def best_bases(matrix: DataFrame, weights: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """The set of ``n_bases`` candidates with the lowest weighted travel cost.
 
     Ties go to the lexicographically smallest sorted id tuple.  Returns one
-    row per chosen base: ``rank, base_id, cost`` with ids ascending.
+    row per chosen base: ``rank, base_id, cost`` with ids ascending; no row when
+    there are fewer candidates.  The cost arrays of all candidates, zones squared
+    numbers, are read by Spark's driver for the bounds.
     """
-    p = settings.n_bases
+    p, spark = settings.n_bases, matrix.sparkSession
     vectors = candidate_cost_vectors(matrix, weights)
-    n = vectors.count()
-    table = broadcast_if_bounded(vectors.select("idx", "base_id", "v"), rows=n)
-    sets = table.select(F.array("idx").alias("ids"), F.array("base_id").alias("bases"), F.col("v").alias("best"))
+    rows = vectors.orderBy("idx").collect()
+    costs = np.array([r["v"] for r in rows], float)
+    if len(rows) < p or not costs.any():
+        # Without weights every set is as good as the first.
+        rows, costs = rows[:p] if len(rows) >= p else [], costs[:p]
+    if not rows:
+        return spark.createDataFrame([], "rank int, base_id int, cost double")
+    _, known = good_set(costs, p)
+    reduced, prices = reduced_costs(costs, p, known)
+    # Room for reduced costs in a set that is as good as the known one; the margin covers the sums' rounding.
+    room = known - prices + 1e-9 * (abs(known) + np.abs(reduced).sum())
+    least = np.concatenate(([0.0], np.cumsum(np.sort(reduced))))
+    kept = [(r["base_id"], float(c), r["v"]) for r, c in zip(rows, reduced) if c + least[p - 1] <= room]
+    kept = [(i, *row) for i, row in enumerate(kept)]
+    table = F.broadcast(spark.createDataFrame(kept, "idx int, base_id int, reduced double, v array<double>"))
+
+    sets = table.select(F.col("idx").alias("last"), F.array("base_id").alias("bases"), F.col("reduced").alias("total"), F.col("v").alias("best"))
     for step in range(1, p):
-        last = F.element_at("ids", -1)
-        stop = F.lit(n - p + step)
-        nxt = F.when(last + 1 <= stop, F.sequence(last + 1, stop)).otherwise(F.array().cast("array<int>"))
-        expanded = sets.select("ids", "bases", "best", F.explode(nxt).alias("next_idx"))
-        if step == 1:
-            expanded = expanded.repartition("next_idx")
-        cand = table.select(F.col("idx").alias("next_idx"), F.col("base_id").alias("next_base"), F.col("v").alias("next_v"))
-        sets = expanded.join(cand, "next_idx").select(
-            F.concat("ids", F.array("next_idx")).alias("ids"),
+        stop = F.lit(len(kept) - p + step)
+        nxt = F.when(F.col("last") < stop, F.sequence(F.col("last") + 1, stop))
+        grown = sets.withColumn("idx", F.explode(nxt)).join(table.withColumnRenamed("base_id", "next_base"), "idx")
+        grown = grown.where(F.col("total") + F.col("reduced") + float(least[p - step - 1]) <= room)
+        sets = grown.select(
+            F.col("idx").alias("last"),
             F.concat("bases", F.array("next_base")).alias("bases"),
-            F.zip_with("best", "next_v", lambda a, b: F.least(a, b)).alias("best"),
+            (F.col("total") + F.col("reduced")).alias("total"),
+            F.zip_with("best", "v", lambda a, b: F.least(a, b)).alias("best"),
         )
+        if step == 1:
+            sets = sets.repartition("last")
     costed = sets.select("bases", F.aggregate("best", F.lit(0.0), lambda acc, x: acc + x).alias("cost"))
     winner = costed.orderBy("cost", "bases").limit(1)
     return winner.select(F.posexplode("bases").alias("pos", "base_id"), "cost").select(

@@ -118,6 +118,12 @@ def area_pairs(area_zones: DataFrame, left: str = "PULocationID", right: str = "
     return area_zones.select(F.col("zone_id").alias(left), F.explode(ids).alias(right))
 
 
+def pairs_to(area_zones: DataFrame, places: DataFrame) -> DataFrame:
+    """Every pair of a service-area zone and a zone of ``places``: zones x zones rows."""
+    ids = area_zones.agg(F.array_sort(F.collect_set("zone_id"))).scalar()
+    return places.select(F.explode(ids).alias("PULocationID"), "DOLocationID")
+
+
 def od_pair_universe(area_zones: DataFrame, fhv_clean: DataFrame, medians: DataFrame) -> DataFrame:
     """Distinct union of area x area pairs, clean FHV pairs and observed metered pairs."""
     fhv_pairs = fhv_clean.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull()).select(*PAIR)

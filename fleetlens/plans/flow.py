@@ -94,8 +94,8 @@ class TripFlow:
     def weather(self) -> DataFrame:
         """The chosen hourly weather, stored once: one row per hour, read by several stages."""
         defaults = weather.weather_defaults(self.spark, self.settings)
-        observed = self._materialize(self.observed_weather, "observed_weather")
-        return self._materialize(weather.choose_weather_source(observed, defaults, self.settings), "weather")
+        observed = self.stored(self.observed_weather, "observed_weather")
+        return self.stored(weather.choose_weather_source(observed, defaults, self.settings), "weather")
 
     @cached_property
     def features(self) -> DataFrame:
@@ -104,7 +104,7 @@ class TripFlow:
     @cached_property
     def centroids(self) -> DataFrame:
         """One point per zone; stored once, it is joined by several stages."""
-        return self._materialize(od.zone_centroids(self.inputs.shapes), "centroids")
+        return self.stored(od.zone_centroids(self.inputs.shapes), "centroids")
 
     # -- forecasting --------------------------------------------------------------
 
@@ -114,7 +114,7 @@ class TripFlow:
 
         It has zones x hours rows, whatever the trip volume.
         """
-        return self._materialize(self.features, "features")
+        return self.stored(self.features, "features")
 
     @cached_property
     def lagged(self) -> DataFrame:
@@ -173,10 +173,11 @@ class TripFlow:
 
     @cached_property
     def model_validation(self) -> DataFrame:
-        """Validation rows with the demand model's clipped prediction."""
+        """Validation rows with the demand model's clipped prediction, stored once."""
         valid = forecast.validation_rows(self.lagged, self.settings)
         scored = models.predict_clipped(self.demand_model, valid, forecast.DEMAND_FEATURES)
-        return scored.select("zone_id", "datetime_hour", F.col("pickup_count").alias("actual"), "prediction")
+        scored = scored.select("zone_id", "datetime_hour", F.col("pickup_count").alias("actual"), "prediction")
+        return self.stored(scored, "model_validation")
 
     @cached_property
     def model_blend_frame(self) -> DataFrame:
@@ -216,7 +217,7 @@ class TripFlow:
         One aggregation over the clean metered trips serves both the OD
         reference and the fare stand-in; stored once (bounded by zone pairs).
         """
-        return self._materialize(od.pair_statistics(self.metered_clean), "pair_statistics")
+        return self.stored(od.pair_statistics(self.metered_clean), "pair_statistics")
 
     @cached_property
     def od_medians(self) -> DataFrame:
@@ -237,7 +238,7 @@ class TripFlow:
     @cached_property
     def od_reference(self) -> DataFrame:
         """Stored once: keyed by zone pair, joined to every FHV trip and to the matrix."""
-        return self._materialize(
+        return self.stored(
             od.od_reference(self.od_universe, self.od_medians, self.od_fallback, self.settings), "od_reference"
         )
 
@@ -263,7 +264,7 @@ class TripFlow:
     def fare_sample(self) -> DataFrame:
         """The seeded fare sample, stored once; its size is capped by ``fare_sample_size``."""
         return pricing.sample_fare_trips(
-            self.fare_training, self.settings, store=lambda df: self._materialize(df, "fare_sample")
+            self.fare_training, self.settings, store=lambda df: self.stored(df, "fare_sample")
         )
 
     @cached_property
@@ -286,10 +287,15 @@ class TripFlow:
         """Median metered total per zone pair, stored once (bounded by zone pairs)."""
         return self.pair_statistics.select(*od.PAIR, F.col("median_total").alias("pair_median_total"))
 
+    @cached_property
+    def overall_fare(self) -> DataFrame:
+        """One row: the median metered total of all clean trips."""
+        return global_median(self.metered_clean, "total_amount")
+
     @cached_property
     def priced_trips(self) -> DataFrame:
         """FHV trips priced from the deterministic median-fare stand-in."""
-        overall = global_median(self.metered_clean, "total_amount").scalar()
+        overall = self.overall_fare.scalar()
         ref = pricing.median_fare_reference(self.enriched_fhv, self.pair_fare_medians, overall, self.settings)
         return pricing.price_trips(ref, settings=self.settings)
 
@@ -307,7 +313,7 @@ class TripFlow:
     @cached_property
     def dispatch_inputs(self) -> DataFrame:
         inputs = allocation.dispatch_inputs(self.seasonal_forecast, self.zone_economics, self.price_means, self.settings)
-        return self._materialize(inputs, "dispatch_inputs")
+        return self.stored(inputs, "dispatch_inputs")
 
     @cached_property
     def zone_weights(self) -> DataFrame:
@@ -315,11 +321,11 @@ class TripFlow:
 
     @cached_property
     def area_matrix(self) -> DataFrame:
-        return self._materialize(self.travel_matrix, "travel_matrix")
+        return self.stored(self.travel_matrix, "travel_matrix")
 
     @cached_property
     def best_bases(self) -> DataFrame:
-        return self._materialize(location.best_bases(self.area_matrix, self.zone_weights, self.settings), "best_bases")
+        return self.stored(location.best_bases(self.area_matrix, self.zone_weights, self.settings), "best_bases")
 
     @cached_property
     def top_demand_bases(self) -> DataFrame:
@@ -332,8 +338,8 @@ class TripFlow:
     @cached_property
     def kmeans_bases(self) -> DataFrame:
         points = self.centroids.join(self.area_zones.withColumnRenamed("zone_id", "LocationID"), "LocationID", "left_semi")
-        points = self._materialize(points.select(F.col("LocationID").alias("zone_id"), "x", "y"), "kmeans_points")
-        return self._materialize(models.kmeans_bases(points, self.settings.n_bases, self.settings), "kmeans_bases")
+        points = self.stored(points.select(F.col("LocationID").alias("zone_id"), "x", "y"), "kmeans_points")
+        return self.stored(models.kmeans_bases(points, self.settings.n_bases, self.settings), "kmeans_bases")
 
     @cached_property
     def scenario_bases(self) -> DataFrame:
@@ -404,7 +410,7 @@ class TripFlow:
 
     # -- helpers -----------------------------------------------------------------
 
-    def _materialize(self, df: DataFrame, name: str | None = None) -> DataFrame:
+    def stored(self, df: DataFrame, name: str | None = None) -> DataFrame:
         """Write a small, much-reused stage table once and read it back.
 
         The table goes to this flow's folder under the shared checkpoint

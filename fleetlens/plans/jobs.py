@@ -26,7 +26,7 @@ from fleetlens.operators import (
 )
 from fleetlens.operators.features import feature_summary as _feature_summary
 from fleetlens.plans.flow import TripFlow
-from fleetlens.plans.workspace import job_folder, run_folder
+from fleetlens.plans.workspace import job_folder, run_folder, stream_folder
 from fleetlens.settings import DEFAULT, Settings
 from fleetlens.sources.schemas import FEED_TABLES
 from fleetlens.sources.sinks import publish, write_dataset
@@ -537,7 +537,10 @@ def check_bases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_published(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _flow(spark, data_dir)
+    return _check_published(_flow(spark, data_dir))
+
+
+def _check_published(f: TripFlow) -> DataFrame:
     return quality.check_published(
         {
             "seasonal_forecast": f.seasonal_forecast,
@@ -587,7 +590,7 @@ def stream_clean_trips(spark: SparkSession, data_dir: str, work_dir: str | None
 
     A later call takes up where the one before stopped and reads new files only.
     """
-    work_dir = work_dir or job_folder(spark, "stream_clean_trips", data_dir)
+    work_dir = work_dir or stream_folder(spark, "stream_clean_trips", data_dir, list(_feed_paths(data_dir).values()))
     zones = read_table(spark, data_dir, "taxi_zones")
     queries = trip_streams.start_clean_trip_streams(
         spark, _feed_paths(data_dir), zones, f"{work_dir}/tables", f"{work_dir}/checkpoints"
@@ -599,7 +602,7 @@ def stream_clean_trips(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def stream_zone_hour_pickups(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running zone-hour pickup counts per feed, maintained from the trip streams."""
-    work_dir = work_dir or job_folder(spark, "stream_zone_hour_pickups", data_dir)
+    work_dir = work_dir or stream_folder(spark, "stream_zone_hour_pickups", data_dir, list(_feed_paths(data_dir).values()))
     zones = read_table(spark, data_dir, "taxi_zones")
     q = trip_streams.start_zone_hour_counts(
         spark, _feed_paths(data_dir), zones, f"{work_dir}/table", f"{work_dir}/checkpoint"
@@ -637,6 +640,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
             "check_pricing": quality.check_pricing(f.priced_trips, f.enriched_fhv),
             "check_allocation": quality.check_allocation(f.allocation, f.settings.fleet_sizes),
             "check_bases": quality.check_bases(f.base_scenarios, f.base_assignment),
+            "check_published": _check_published(f),
         }
     )
 

@@ -690,6 +690,75 @@ SELECT rule, CAST(v AS BIGINT) AS violations, v = 0 AS passed FROM (
   UNION ALL SELECT 'row_count_kept', abs((SELECT count(*) FROM priced) - (SELECT count(*) FROM enriched))
 )"""
 
+_AREA_ORIGIN = "coalesce(PULocationID IN (SELECT zone_id FROM area), FALSE)"
+_PERIOD = "pickup_datetime >= TIMESTAMP '2019-01-01 00:00:00' AND pickup_datetime < TIMESTAMP '2019-02-01 00:00:00'"
+
+QUARANTINE_TRIPS_SQL = f"""WITH {AREA_ZONES_CTE},{STANDARDIZED_CTE},
+std AS (SELECT * FROM std_yellow UNION ALL SELECT * FROM std_green UNION ALL SELECT * FROM std_fhv),
+judged AS (
+  SELECT *, concat_ws(';',
+    CASE WHEN {_PERIOD} THEN NULL ELSE 'pickup_time' END,
+    CASE WHEN duration_min > 0 THEN NULL ELSE 'duration_not_positive' END,
+    CASE WHEN duration_min > 180 THEN 'duration_over_180' END,
+    CASE WHEN {_AREA_ORIGIN} THEN NULL ELSE 'origin' END,
+    CASE WHEN dataset = 'fhv' OR trip_distance > 0 THEN NULL ELSE 'distance' END,
+    CASE WHEN dataset = 'fhv' OR (fare_amount > 0 AND fare_amount <= 500) THEN NULL ELSE 'fare' END,
+    CASE WHEN dataset = 'fhv' OR (total_amount > 0 AND total_amount <= 1000) THEN NULL ELSE 'total' END) AS reasons
+  FROM std)
+SELECT * FROM judged WHERE reasons <> ''"""
+
+ZONE_VEHICLE_FLOW_SQL = f"""WITH {AREA_ZONES_CTE},{STANDARDIZED_CTE},
+driven AS (
+  SELECT * FROM std_yellow WHERE {_METERED_RULES} UNION ALL SELECT * FROM std_green WHERE {_METERED_RULES} UNION ALL SELECT * FROM std_fhv),
+kept AS (SELECT * FROM driven WHERE {_PERIOD} AND duration_min > 0 AND duration_min <= 180),
+spine AS (SELECT zone_id, unnest(generate_series(TIMESTAMP '2019-01-01', TIMESTAMP '2019-01-31 23:00:00', INTERVAL 1 HOUR)) AS datetime_hour FROM area),
+gone AS (SELECT PULocationID AS zone_id, date_trunc('hour', pickup_datetime) AS datetime_hour, count(*) AS n FROM kept GROUP BY ALL),
+come AS (SELECT DOLocationID AS zone_id, date_trunc('hour', dropoff_datetime) AS datetime_hour, count(*) AS n FROM kept GROUP BY ALL)
+SELECT zone_id, datetime_hour, coalesce(gone.n, 0) AS departures, coalesce(come.n, 0) AS arrivals, arrivals - departures AS net_flow
+FROM spine LEFT JOIN gone USING (zone_id, datetime_hour) LEFT JOIN come USING (zone_id, datetime_hour)"""
+
+LOAD_TRIP_DAY_SQL = f"""WITH {CLEAN_CTE},
+days AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2019-01-01', TIMESTAMP '2019-01-31', INTERVAL 1 DAY)) AS DATE) AS day),
+counts AS (
+  SELECT CAST(pickup_datetime AS DATE) AS day, count(*) FILTER (WHERE dataset = 'yellow') AS y,
+         count(*) FILTER (WHERE dataset = 'green') AS g, count(*) FILTER (WHERE dataset = 'fhv') AS f FROM clean GROUP BY ALL)
+SELECT strftime(day, '%Y-%m-%d') AS date, coalesce(y, 0) AS yellow_count, coalesce(g, 0) AS green_count, coalesce(f, 0) AS fhv_count,
+       24 * (SELECT count(*) FROM area) AS panel_rows, coalesce(y + g, 0) AS pickup_count
+FROM days LEFT JOIN counts USING (day)"""
+
+_BASE = "upper(trim(dispatching_base_num, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
+
+SIZE_BASE_FLEETS_SQL = f"""WITH {CLEAN_CTE},
+trips AS (SELECT {_BASE} AS base, pickup_datetime AS p, least(dropoff_datetime, TIMESTAMP '2019-02-01') AS d FROM fhv_clean),
+parts AS (
+  SELECT base, CAST(p AS DATE) AS day, p AS a, least(d, date_trunc('day', p) + INTERVAL 1 DAY) AS b FROM trips
+  UNION ALL
+  SELECT base, CAST(d AS DATE), date_trunc('day', d), d FROM trips WHERE d > date_trunc('day', p) + INTERVAL 1 DAY),
+moments AS (
+  SELECT base, day, moment, sum(sum(change)) OVER (PARTITION BY base, day ORDER BY moment) AS under_way
+  FROM (SELECT base, day, a AS moment, 1 AS change FROM parts UNION ALL SELECT base, day, b, -1 FROM parts) GROUP BY base, day, moment),
+peaks AS (SELECT base, day, max(under_way) AS n FROM moments GROUP BY ALL),
+hours AS (SELECT base, day, sum(date_diff('microsecond', a, b)) / 3600000000.0::DOUBLE AS h FROM parts GROUP BY ALL)
+SELECT base, strftime(day, '%Y-%m-%d') AS date, CAST(n AS BIGINT) AS peak_vehicles, min(moment) AS peak_time, any_value(h) AS vehicle_hours
+FROM moments JOIN peaks USING (base, day) JOIN hours USING (base, day) WHERE under_way = n GROUP BY base, day, n"""
+
+DISPATCH_BASE_REPORT_SQL = f"""WITH {PRICED_CTE},
+named AS (SELECT {_BASE} AS base, *, coalesce(observed_duration_min, estimated_od_duration_min) AS minutes FROM priced),
+zones AS (
+  SELECT base, PULocationID, row_number() OVER (PARTITION BY base ORDER BY count(*) DESC, PULocationID) AS place FROM named GROUP BY base, PULocationID)
+SELECT base, count(*) AS trips, count(*) / (SELECT count(*) FROM named)::DOUBLE AS trip_share, count(*) FILTER (WHERE SR_Flag = 1) AS shared_trips,
+       sum(fhv_price) AS revenue, sum(estimated_profit) AS profit, avg(minutes) AS avg_service_time, any_value(zones.PULocationID) AS top_zone_id
+FROM named JOIN zones USING (base) WHERE place = 1 GROUP BY base"""
+
+# Statements for the jobs of ``operations``.
+OPERATIONS_SQL = {
+    "quarantine_trips": QUARANTINE_TRIPS_SQL,
+    "zone_vehicle_flow": ZONE_VEHICLE_FLOW_SQL,
+    "load_trip_day": LOAD_TRIP_DAY_SQL,
+    "size_base_fleets": SIZE_BASE_FLEETS_SQL,
+    "dispatch_base_report": DISPATCH_BASE_REPORT_SQL,
+}
+
 REFERENCE_SQL = {
     "service_area_zones": SERVICE_AREA_ZONES_SQL,
     "standardize_trips": STANDARDIZED_TRIPS_SQL,

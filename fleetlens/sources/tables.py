@@ -5,6 +5,8 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens.sources.schemas import RAW_TABLES
 
@@ -24,10 +26,12 @@ def read_csv_table(spark: SparkSession, path: str, name: str, null_markers: tupl
     A byte-order mark at the start is accepted.  Values listed in
     ``null_markers`` become NULL; other text such as ``N/A`` stays text.
     """
-    reader = spark.read.schema(RAW_TABLES[name]).option("header", True).option("mode", "PERMISSIVE")
-    for marker in null_markers:
-        reader = reader.option("nullValue", marker)
-    return reader.csv(path)
+    schema = RAW_TABLES[name]
+    raw = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    text = spark.read.schema(raw).option("header", True).csv(path)
+    return text.select(
+        *[F.when(~F.col(f.name).isin(*null_markers), F.col(f.name)).try_cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
 
 
 class TripInputs:

@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from fleetlens.plans import jobs
-from fleetlens.plans.reference_sql import REFERENCE_SQL
+from fleetlens.plans import jobs, operations
+from fleetlens.plans.reference_sql import OPERATIONS_SQL, REFERENCE_SQL
 from tests.compare import duckdb_result, mismatches
 
 
@@ -26,3 +26,10 @@ def test_job_matches_sql(spark, name, folder):
     result = getattr(jobs, name)(spark, folder).toPandas()
     expected = duckdb_result(folder, REFERENCE_SQL[name])
     assert mismatches(result, expected) == []
+
+
+@pytest.mark.parametrize("folder", _folders(), ids=lambda p: os.path.basename(p))
+@pytest.mark.parametrize("name", sorted(OPERATIONS_SQL))
+def test_operations_match_sql(spark, name, folder):
+    result = getattr(operations, name)(spark, folder).toPandas()
+    assert mismatches(result, duckdb_result(folder, OPERATIONS_SQL[name])) == []

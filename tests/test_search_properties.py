@@ -3,6 +3,7 @@
 import itertools
 import math
 
+import numpy as np
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -91,3 +92,20 @@ def test_best_bases_of_equal_costs_are_the_smallest_ids(spark):
     wdf = spark.createDataFrame([(z, 1.0) for z in range(8)], "zone_id int, weight double")
     rows = location.best_bases(matrix, wdf, Settings(n_bases=3)).orderBy("rank").collect()
     assert [r.base_id for r in rows] == [0, 1, 2]
+
+
+def test_bounds_rule_out_most_sets_of_many_zones(spark):
+    """263 made-up zones with four bases: 190 million sets, of which few are built."""
+    draw = np.random.default_rng(1)
+    n, places = 263, draw.random((263, 2)) * 40
+    minutes = np.round(np.linalg.norm(places[:, None] - places, axis=2) * 3 + 2, 2)
+    weights = draw.pareto(1.2, n)
+    matrix = spark.createDataFrame([(i, j, float(minutes[i, j])) for i in range(n) for j in range(n)], "zone_id int, base_id int, minutes double")
+    found = location.best_bases(matrix, spark.createDataFrame(list(enumerate(weights.tolist())), "zone_id int, weight double"), Settings(n_bases=4))
+    found = found.orderBy("rank").collect()
+    costs = (minutes * weights[:, None]).T
+    cost = costs[[r.base_id for r in found]].min(axis=0).sum()
+    assert math.isclose(found[0].cost, cost) and cost <= location.good_set(costs, 4)[1] * (1 + 1e-12)
+    reduced, prices = location.reduced_costs(costs, 4, cost)
+    for chosen in [draw.choice(n, 4, replace=False) for _ in range(2000)]:
+        assert prices + reduced[chosen].sum() <= costs[chosen].min(axis=0).sum() * (1 + 1e-9)
