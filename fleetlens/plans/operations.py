@@ -6,6 +6,7 @@ Those that write keep their tables under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from functools import reduce
 
@@ -73,7 +74,10 @@ def backtest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-ahead forecasts of the last week, beside what happened; errors per day are written as a table."""
     flow, settings = TripFlow(spark, data_dir), DEFAULT
     days = _days(settings.validation_cutoff.date(), settings.period_end.date() - timedelta(days=1))
-    ahead = [backtest.forecast_day(flow.feature_table, flow.weather, flow.area_rows, day, flow.stored) for day in days]
+    features, weather, area_rows = flow.feature_table, flow.weather, flow.area_rows
+    # Fits are many short jobs on little data, so the days' fits run side by side.
+    with ThreadPoolExecutor(len(days)) as pool:
+        ahead = list(pool.map(lambda day: backtest.forecast_day(features, weather, area_rows, day, flow.stored), days))
     found = flow.stored(backtest.with_actuals(flow.feature_table, reduce(DataFrame.unionByName, ahead)), "backtest")
     write_dataset(backtest.daily_errors(found), f"{job_folder(spark, 'backtest', data_dir)}/daily_errors")
     return found
