@@ -5,14 +5,16 @@ the smallest hash among its 16-byte strings, and strings in a row with one name
 share an anchor, so a text keeps one suffix in about eighteen.  Spark sorts the
 anchors by the rank pair of their first 16 bytes and of all bytes that their
 strings cover, and drops what is unique by the first.  Anchors equal in both are
-copies.  Where only the first ranks agree, the anchors' single 50-byte strings are
-ranked in one more sort.
+copies.  Where only the first ranks agree, the anchors are sent once more with the
+bytes that they cover, and their single 50-byte strings are compared where they meet.
+Only strings of names that are spread over several tasks are ranked in one more sort.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from fleetlens.llm.corpus import SpanHashes, mix, ship_package, stored
 
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _SHORT = 16
+_HELD_ANCHORS = 50_000  # of one name, whose strings are compared in one task
 
 
 class Anchors:
@@ -51,12 +54,6 @@ class Anchors:
         """A hash of all bytes that each anchor's strings cover."""
         return self.hashes(self.first, self.last + self.width)
 
-    def strings(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and hashes of the single strings of some anchors."""
-        sizes = self.last[anchors] - self.first[anchors] + 1
-        starts = np.repeat(self.first[anchors] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        return starts, self.hashes(starts, starts + self.width)
-
 
 def _tag(data: bytes) -> int:
     """A few bits of the text, to tell rows apart that repeat a ``doc_id``; places are added to it."""
@@ -117,16 +114,74 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(doc_id[out]), pa.array(place[out]), pa.array(state[out] == 1)], ["doc_id", "place", "copied"])
 
 
-def _strings(width: int):
+def _covers(width: int):
+    """The unsure anchors of each text with the bytes that their strings cover."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text, unsure in zip(*(batch[c] for c in ("doc_id", "text", "unsure"))):
-                if unsure.is_valid:
-                    data = (text.as_py() or "").encode()
-                    tag = _tag(data)
-                    starts, hashes = Anchors(data, width).strings(_places(unsure.values, tag))
-                    columns = [hashes.view(np.int64), np.full(len(starts), doc_id.as_py()), tag + starts]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["string", "doc_id", "place"])
+                data = (text.as_py() or "").encode()
+                tag, anchors = _tag(data), Anchors(data, width)
+                places = _places(unsure.values, tag)
+                starts, ends = anchors.first[places], anchors.last[places] + width
+                columns = [anchors.names[places].view(np.int64), np.full(len(places), doc_id.as_py()), tag + starts]
+                covered = pa.array([data[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), covered], ["name", "doc_id", "place", "covered"])
+
+    return run
+
+
+def _single(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, document and place of every string of ``width`` bytes in ``covered``."""
+    covered = rows["covered"].to_pylist()
+    sizes = np.array([len(c) for c in covered])
+    counts = sizes - width + 1
+    row = np.repeat(np.arange(len(sizes)), counts)
+    offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    starts = (np.cumsum(sizes) - sizes)[row] + offset
+    hashes = SpanHashes(_CODES[np.frombuffer(b"".join(covered), np.uint8)])(starts, starts + width)
+    return hashes.view(np.int64), np.asarray(rows["doc_id"])[row], np.asarray(rows["place"])[row] + offset
+
+
+def _met(width: int):
+    """Anchors sorted by name: strings that an earlier document holds, with a null ``string``.
+
+    The first and last name of a partition may go on in another one, and a name may have
+    very many anchors; all strings of these are returned with their hashes, to be ranked.
+    """
+
+    def part(rows: pa.Table, whole: bool) -> Iterator[pa.RecordBatch]:
+        for first in range(0, 0 if whole else rows.num_rows, _HELD_ANCHORS):
+            columns = _single(rows.slice(first, _HELD_ANCHORS), width)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["string", "doc_id", "place"])
+        if whole and rows.num_rows:
+            string, doc_id, place = _single(rows, width)
+            order = np.lexsort((doc_id, string))
+            string, doc_id, place = string[order], doc_id[order], place[order]
+            late = doc_id > doc_id[_starts(string)]
+            columns = [pa.nulls(int(late.sum()), pa.int64()), pa.array(doc_id[late]), pa.array(place[late])]
+            yield pa.RecordBatch.from_arrays(columns, ["string", "doc_id", "place"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, opening = None, True
+        for batch in chain(batches, [None]):
+            rows = [t for t in (held, batch and pa.Table.from_batches([batch])) if t is not None]
+            held = pa.concat_tables(rows) if rows else None
+            if held is None or not held.num_rows:
+                continue
+            name = np.asarray(held["name"])
+            starts = np.flatnonzero(np.concatenate(([True], name[1:] != name[:-1])))
+            if opening and (len(starts) > 1 or held.num_rows > _HELD_ANCHORS):
+                head = starts[1] if len(starts) > 1 else held.num_rows
+                yield from part(held.slice(0, head), whole=False)
+                opening = len(starts) == 1
+                held, starts = held.slice(head), starts[1:] - head
+            if len(starts) > 1:
+                yield from part(held.slice(0, starts[-1]), whole=True)
+                held = held.slice(starts[-1])
+            if held.num_rows > _HELD_ANCHORS or batch is None:
+                yield from part(held, whole=False)
+                held, opening = None, True
 
     return run
 
@@ -203,12 +258,13 @@ def repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
         F.collect_list(F.when(~F.col("copied"), F.col("place"))).alias("unsure"),
     )
     by_doc = stored(by_doc, "passage-anchors")
-    # Used twice with the same columns and partitioning, so that Spark shuffles the texts once.
-    dealt = docs.repartition("doc_id")
-    unsure = dealt.join(by_doc.select("doc_id", "unsure").where(F.size("unsure") > 0), "doc_id", "left")
-    strings = unsure.mapInArrow(_strings(width), "string long, doc_id long, place long")
-    found = strings.repartition("string").sortWithinPartitions("string", "doc_id").mapInArrow(_repeats, "doc_id long, place long")
+    unsure = docs.join(by_doc.select("doc_id", "unsure").where(F.size("unsure") > 0), "doc_id")
+    covers = stored(unsure.mapInArrow(_covers(width), "name long, doc_id long, place long, covered binary"), "unsure-anchors")
+    dealt = covers.repartitionByRange("name", "doc_id").sortWithinPartitions("name", "doc_id")
+    met = stored(dealt.mapInArrow(_met(width), "string long, doc_id long, place long"), "passage-strings")
+    ranked = met.where("string is not null").repartition("string").sortWithinPartitions("string", "doc_id")
+    found = ranked.mapInArrow(_repeats, "doc_id long, place long").unionByName(met.where("string is null").drop("string"))
     repeated = found.groupBy("doc_id").agg(F.collect_list("place").alias("repeated"))
     removed = by_doc.select("doc_id", "copied").join(repeated, "doc_id", "full")
-    met = dealt.join(removed, "doc_id", "left")
-    return met.mapInArrow(_cut(width), "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
+    marked = docs.join(removed, "doc_id", "left")
+    return marked.mapInArrow(_cut(width), "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")

@@ -3,6 +3,7 @@
 import random
 
 from fleetlens.llm import jaccard, suffixes
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from tests.llm import brute
 
@@ -21,15 +22,35 @@ def texts() -> dict[int, str | None]:
     return docs | {120: None, 121: "", 122: " \n\t", 123: "ab" * 400, 124: "x" + "ab" * 300, 125: docs[0].upper()}
 
 
+def _removed(found: DataFrame) -> list[Row]:
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", size, F.size("removed"), F.sha2("kept", 256)).collect()
+
+
 def test_both_match_brute_force(spark):
     docs = texts()
     table = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
-    size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    found = suffixes.repeated_passages(table).select("doc_id", "n_bytes", size, F.size("removed"), F.sha2("kept", 256))
-    assert {r[0]: tuple(r[1:]) for r in found.collect()} == brute.repeats(docs)
+    assert {r[0]: tuple(r[1:]) for r in _removed(suffixes.repeated_passages(table))} == brute.repeats(docs)
     assert {r[0]: tuple(r[1:]) for r in jaccard.near_copies(table).collect()} == brute.components(docs)
 
 
+def test_passages_that_share_beginnings_match_brute_force(spark, monkeypatch):
+    """Made-up texts over two letters, whose passages agree for a while and part, with few anchors held at a time."""
+    monkeypatch.setattr(suffixes, "_HELD_ANCHORS", 20)
+    draw = random.Random(8)
+    stems = ["".join(draw.choices("ab", k=70)) for _ in range(6)]
+    docs = {i: "".join(draw.choice(stems)[: draw.randrange(30, 71)] for _ in range(draw.randrange(6))) for i in range(150)}
+    assert {r[0]: tuple(r[1:]) for r in _removed(suffixes.repeated_passages(spark.createDataFrame(list(docs.items()), "doc_id long, text string")))} == brute.repeats(docs)
+
+
+def test_passages_of_rows_without_ids_and_of_empty_tables(spark):
+    schema, text = "doc_id long, text string", "made-up words " * 10
+    rows = [(None, text), (3, text), (3, text), (5, text), (5, None)]
+    found = _removed(suffixes.repeated_passages(spark.createDataFrame(rows, schema)))
+    assert sorted((str(r[0]), r[1], r[2]) for r in found) == [("3", 140, 0), ("3", 140, 0), ("5", 0, 0), ("5", 140, 140), ("None", 140, 0)]
+    assert suffixes.repeated_passages(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_many_edited_copies_meet_through_their_original(spark):
     """Made-up copies that are each near the original, but not near each other."""
     draw = random.Random(7)
