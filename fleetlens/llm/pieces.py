@@ -27,7 +27,8 @@ from fleetlens.llm.corpus import SpanHashes, blocks, mix, ship_package, stored
 SPACE = "▁"
 NEVER = -np.inf
 _OWN_MARK = "\ud800"
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 200_000
+_LEARNT_CHARS = 1 << 17  # characters of new words that are encoded at a time
 _LONG_WORD = 64
 
 
@@ -40,6 +41,22 @@ def _packed(ids: list[int]) -> bytes:
     return np.array(ids, np.int32).tobytes()
 
 
+def piece_texts(source: sentencepiece.SentencePieceProcessor) -> list[bytes]:
+    """What each id stands for in UTF-8, nothing for those that aren't text."""
+    out = []
+    for i in range(source.vocab_size()):
+        piece = source.id_to_piece(i)
+        if source.is_byte(i):
+            out.append(bytes([int(piece[3:5], 16)]))
+        else:
+            out.append(b"" if source.is_control(i) or source.is_unknown(i) or source.is_unused(i) else piece.replace(SPACE, " ").encode())
+    return out
+
+
+def decoded(ids: Iterable[int], texts: list[bytes]) -> str:
+    return b"".join(map(texts.__getitem__, ids)).decode(errors="replace")[1:]
+
+
 class Pieces:
     """The pieces of a model file; see ``encode`` and ``decode``.
 
@@ -57,11 +74,7 @@ class Pieces:
         self.bytes = {int(source.id_to_piece(i)[3:5], 16): i for i in ids if source.is_byte(i)}
         # All beginnings of pieces, so that a search ends where no piece goes on.
         self.begun = {piece[:n]: NEVER for piece in self.ids for n in range(1, len(piece))} | self.scores
-        self.text = [b""] * len(ids)
-        for piece, i in self.ids.items():
-            self.text[i] = piece.replace(SPACE, " ").encode()
-        for byte, i in self.bytes.items():
-            self.text[i] = bytes([byte])
+        self.text = piece_texts(source)
         self.longest = max(map(len, self.ids), default=1)
         # A character without a piece is worse than any with one.
         self.unknown = min((s for s in self.scores.values() if s > -1e6), default=0.0) - 10
@@ -141,8 +154,13 @@ class Pieces:
         if len(self.cache) >= _CACHED_WORDS:
             self.cache.clear()
         new = sorted((w for w in set(words) if w not in self.cache and len(w) <= _LONG_WORD), key=len, reverse=True)
-        if not new:
-            return
+        ends = np.cumsum([len(w) + 1 for w in new]) // _LEARNT_CHARS
+        for part in np.split(np.arange(len(new)), np.flatnonzero(np.diff(ends)) + 1):
+            if len(part):
+                self._learn(new[part[0] : part[-1] + 1])
+
+    def _learn(self, new: list[str]) -> None:
+        """``learn`` for distinct words, longest first."""
         text = "\n".join(new) + "\n"
         sizes = np.array([len(w) for w in new])
         starts = np.cumsum(sizes + 1) - sizes - 1
@@ -193,8 +211,8 @@ class Pieces:
             for words in split:
                 yield np.frombuffer(self.encode_words(words), np.int32)
 
-    def decode(self, ids) -> str:
-        return b"".join(map(self.text.__getitem__, ids)).decode(errors="replace")[1:]
+    def decode(self, ids: Iterable[int]) -> str:
+        return decoded(ids, self.text)
 
     # Chunks: ``text`` holds ``size`` characters of its own and up to ``longest - 1`` of the next chunk.
 
@@ -267,6 +285,11 @@ def _pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
+@lru_cache(maxsize=2)
+def _texts(model: bytes) -> list[bytes]:
+    return piece_texts(sentencepiece.SentencePieceProcessor(model_proto=model))
+
+
 class SentencePieces:
     """Encoding and decoding columns and tables with one model file, read here and broadcast."""
 
@@ -282,8 +305,9 @@ class SentencePieces:
         model = self.model
 
         def texts(ids: pd.Series) -> pd.Series:
-            pieces = _pieces(model.value)
-            return ids.map(lambda x: "" if x is None else pieces.decode(list(x)))
+            # Decoding runs in workers of its own, which need none of the tables for encoding.
+            pieces = _texts(model.value)
+            return ids.map(lambda x: "" if x is None else decoded(x.tolist(), pieces))
 
         return F.pandas_udf(texts, "string")(pieces)
 
