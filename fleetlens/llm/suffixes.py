@@ -143,24 +143,37 @@ def _single(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return hashes.view(np.int64), np.asarray(rows["doc_id"])[row], np.asarray(rows["place"])[row] + offset
 
 
+_STRING_COLUMNS = ["string", "doc_id", "place", "n"]
+
+
+def _runs(late: np.ndarray, doc_id: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
+    """Document, first place and number of each run of late strings that start side by side."""
+    doc_id, place = doc_id[late], place[late]
+    new = np.ones(len(place), bool)
+    new[1:] = (np.diff(place) != 1) | (doc_id[1:] != doc_id[:-1])
+    first = np.flatnonzero(new)
+    return [doc_id[first], place[first], np.diff(np.append(first, len(place)))]
+
+
 def _met(width: int):
-    """Anchors sorted by name: strings that an earlier document holds, with a null ``string``.
+    """Anchors sorted by name: runs of strings that an earlier document holds, with a null ``string``.
 
     The first and last name of a partition may go on in another one, and a name may have
-    very many anchors; all strings of these are returned with their hashes, to be ranked.
+    very many anchors.  Of these, strings that no earlier document holds here are
+    returned with their hashes as well, to be ranked with those of other tasks.
     """
 
     def part(rows: pa.Table, whole: bool) -> Iterator[pa.RecordBatch]:
-        for first in range(0, 0 if whole else rows.num_rows, _HELD_ANCHORS):
-            columns = _single(rows.slice(first, _HELD_ANCHORS), width)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["string", "doc_id", "place"])
-        if whole and rows.num_rows:
-            string, doc_id, place = _single(rows, width)
+        for start in range(0, rows.num_rows, _HELD_ANCHORS if not whole else rows.num_rows):
+            string, doc_id, place = _single(rows if whole else rows.slice(start, _HELD_ANCHORS), width)
             order = np.lexsort((doc_id, string))
-            string, doc_id, place = string[order], doc_id[order], place[order]
-            late = doc_id > doc_id[_starts(string)]
-            columns = [pa.nulls(int(late.sum()), pa.int64()), pa.array(doc_id[late]), pa.array(place[late])]
-            yield pa.RecordBatch.from_arrays(columns, ["string", "doc_id", "place"])
+            late = np.zeros(len(string), bool)
+            late[order] = doc_id[order] > doc_id[order][_starts(string[order])]
+            runs = _runs(late, doc_id, place)
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(runs[0]), pa.int64()), *map(pa.array, runs)], _STRING_COLUMNS)
+            if not whole:
+                columns = [string[~late], doc_id[~late], place[~late], np.ones(int((~late).sum()), np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], _STRING_COLUMNS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, opening = None, True
@@ -261,10 +274,12 @@ def repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     unsure = docs.join(by_doc.select("doc_id", "unsure").where(F.size("unsure") > 0), "doc_id")
     covers = stored(unsure.mapInArrow(_covers(width), "name long, doc_id long, place long, covered binary"), "unsure-anchors")
     dealt = covers.repartitionByRange("name", "doc_id").sortWithinPartitions("name", "doc_id")
-    met = stored(dealt.mapInArrow(_met(width), "string long, doc_id long, place long"), "passage-strings")
-    ranked = met.where("string is not null").repartition("string").sortWithinPartitions("string", "doc_id")
-    found = ranked.mapInArrow(_repeats, "doc_id long, place long").unionByName(met.where("string is null").drop("string"))
-    repeated = found.groupBy("doc_id").agg(F.collect_list("place").alias("repeated"))
+    met = stored(dealt.mapInArrow(_met(width), "string long, doc_id long, place long, n long"), "passage-strings")
+    ranked = met.where("string is not null").drop("n").repartition("string").sortWithinPartitions("string", "doc_id")
+    found = ranked.mapInArrow(_repeats, "doc_id long, place long").withColumn("n", F.lit(1).cast("long"))
+    found = found.unionByName(met.where("string is null").drop("string"))
+    places = F.flatten(F.collect_list(F.sequence(F.col("place"), F.col("place") + F.col("n") - 1)))
+    repeated = found.groupBy("doc_id").agg(places.alias("repeated"))
     removed = by_doc.select("doc_id", "copied").join(repeated, "doc_id", "full")
     marked = docs.join(removed, "doc_id", "left")
     return marked.mapInArrow(_cut(width), "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
