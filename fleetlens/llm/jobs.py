@@ -106,7 +106,8 @@ def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its piece ids, and how many characters they decode to."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     model = pieces.SentencePieces(spark, tokenizer_file("piece_bpe_32k.model"))
-    encoded = model.encode(docs).select("doc_id", F.size("pieces").alias("n_pieces"), "pieces")
+    # Stored, so that a task never keeps one worker for encoding and one for decoding.
+    encoded = stored(model.encode(docs), "piece-ids").select("doc_id", F.size("pieces").alias("n_pieces"), "pieces")
     return encoded.withColumn("decoded_chars", F.char_length(model.decode(F.col("pieces"))))
 
 
