@@ -27,7 +27,8 @@ from fleetlens.llm.corpus import SpanHashes, blocks, mix, ship_package, stored
 SPACE = "▁"
 NEVER = -np.inf
 _OWN_MARK = "\ud800"
-_CACHED_WORDS = 200_000
+_CACHED_WORDS = 100_000
+_TEXTS = 512  # that are encoded and sent on at a time
 _LEARNT_CHARS = 1 << 17  # characters of new words that are encoded at a time
 _LONG_WORD = 64
 
@@ -315,14 +316,20 @@ class SentencePieces:
         """``(doc_id, pieces array<int>)``, a row for each row of ``docs``; null and empty texts have no pieces."""
         model = self.model
 
-        def encoded(texts: pd.Series) -> pd.Series:
+        def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pieces = _pieces(model.value)
-            return pd.Series(list(pieces.encode([t or "" for t in texts])))
+            for batch in batches:
+                for start in range(0, batch.num_rows, _TEXTS):
+                    part = batch.slice(start, _TEXTS)
+                    ids = list(pieces.encode(part["text"].to_pylist()))
+                    ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+                    lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids), pa.int32()))
+                    yield pa.RecordBatch.from_arrays([part["doc_id"], lists], ["doc_id", "pieces"])
 
         docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         giant = F.char_length("text") > self.chunk_chars
-        short = docs.where(~giant).select("doc_id", F.pandas_udf(encoded, "array<int>")("text").alias("pieces"))
-        return short.unionByName(self._encode_giants(docs.where(giant)))
+        schema = T.StructType([docs.schema["doc_id"], T.StructField("pieces", T.ArrayType(T.IntegerType()))])
+        return docs.where(~giant).mapInArrow(encoded, schema).unionByName(self._encode_giants(docs.where(giant)))
 
     def _encode_giants(self, docs: DataFrame) -> DataFrame:
         model, size, longest = self.model, self.chunk_chars, self.longest
