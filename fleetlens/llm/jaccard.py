@@ -35,6 +35,7 @@ _PART = 2048  # nodes of a group that are compared with as many others at a time
 _PART_SHINGLES = 1 << 20  # the same for their shingles
 _NODES = "doc_id long, digest long, n_shingles long, node long, sketch array<long>, marks array<long>"
 _SINGLE = np.uint64(1)
+_PLACE = ("mark", "low", "high")  # a part of a group, or two, that meets in one task
 
 
 def _byte_tables() -> tuple[np.ndarray, np.ndarray]:
@@ -142,7 +143,7 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _promising(node: np.ndarray, root: np.ndarray, n: np.ndarray, sketches: np.ndarray) -> np.ndarray:
-    """The nodes that sizes and sketches allow to link with a node of another root."""
+    """Which nodes sizes and sketches allow to link with a node of another root."""
     found = np.zeros(len(node), bool)
     for first in range(0, len(node), 256):
         own = slice(first, first + 256)
@@ -159,7 +160,7 @@ def _promising(node: np.ndarray, root: np.ndarray, n: np.ndarray, sketches: np.n
             bits = np.bitwise_count(sketches[first + a] ^ sketches[b]).sum(axis=1, dtype=np.int64)
             near_by = bits <= most[a, b]
             found[first + a[near_by]] = found[b[near_by]] = True
-    return node[found]
+    return found
 
 
 def _joining(node: np.ndarray, root: np.ndarray, shingles: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -187,12 +188,12 @@ def _joining(node: np.ndarray, root: np.ndarray, shingles: list[np.ndarray]) ->
     return links
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The runs of rows with equal ``(mark, low, high)``."""
+def _groups(batches: Iterator[pa.RecordBatch], place: tuple[str, ...]) -> Iterator[pa.Table]:
+    """The runs of rows that are equal in the columns ``place``."""
     held: list[pa.RecordBatch] = []
     for batch in chain(batches, [None]):
         if batch is None or batch.num_rows:
-            keys = None if batch is None else np.stack([np.asarray(batch[c]) for c in ("mark", "low", "high")], 1)
+            keys = None if batch is None else np.stack([np.asarray(batch[c]) for c in place], 1)
             if held and (batch is None or (keys[0] != last).any()):
                 yield pa.Table.from_batches(held)
                 held = []
@@ -207,14 +208,17 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _promising_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for group in _groups(batches):
+    """What ``_promising`` finds in each group, with a number for the whole: copies that share many marks are found as often."""
+    for group in _groups(batches, _PLACE):
         node, root, n = (np.asarray(group[c]) for c in ("node", "root", "n"))
         sketches = np.asarray(group["sketch"].combine_chunks().flatten()).view(np.uint64).reshape(len(node), -1)
-        yield pa.RecordBatch.from_arrays([pa.array(_promising(node, root, n, sketches))], ["node"])
+        found = _promising(node, root, n, sketches)
+        same = mix(node[found].view(np.uint64)).sum(keepdims=True).view(np.int64).repeat(found.sum())
+        yield pa.RecordBatch.from_arrays([pa.array(same), pa.array(node[found]), pa.array(root[found])], ["same", "node", "root"])
 
 
 def _joining_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for group in _groups(batches):
+    for group in _groups(batches, ("same",)):
         sets = group["shingles"].combine_chunks()
         values, bounds = np.asarray(sets.flatten()), np.cumsum([0, *np.asarray(sets.value_lengths())])
         shingles = [values[a:b] for a, b in zip(bounds, bounds[1:])]
@@ -283,16 +287,19 @@ def _roots(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     links = stored(_links(near, sets), "links")
     roots = smallest_reachable(links)
 
-    members, place = _members(met), ["mark", "low", "high"]
+    members = _members(met)
     for across in (False, True):
         apart = stored(_apart(members, about, roots, across), "nodes-apart")
         if apart.isEmpty():
             break
-        held = apart.join(about.select("node", F.col("n").cast("long").alias("n"), "sketch"), "node").repartition(*place).sortWithinPartitions(*place)
-        promising = stored(held.mapInArrow(_promising_nodes, "node long").distinct(), "promising-nodes")
-        unread = about.join(promising, "node", "left_semi").join(sets, "node", "left_anti").select("doc_id")
+        held = apart.join(about.select("node", F.col("n").cast("long").alias("n"), "sketch"), "node")
+        held = held.repartition(*_PLACE).sortWithinPartitions(*_PLACE)
+        promising = held.mapInArrow(_promising_nodes, "same long, node long, root long").dropDuplicates(["same", "node"])
+        promising = stored(promising, "promising-nodes")
+        wanted = promising.select("node").distinct()
+        unread = about.join(wanted, "node", "left_semi").join(sets, "node", "left_anti").select("doc_id")
         sets = sets.unionByName(_shingle_sets(docs, stored(unread, "unread")))
-        full = apart.join(promising, "node", "left_semi").join(sets, "node").repartition(*place).sortWithinPartitions(*place)
+        full = promising.join(sets.join(wanted, "node", "left_semi"), "node").repartition("same").sortWithinPartitions("same")
         links = links.unionByName(stored(full.mapInArrow(_joining_links, "a long, b long"), "links"))
         roots = smallest_reachable(links)
     return roots
