@@ -50,6 +50,8 @@ def test_csv_zone_lookup_with_bom_and_na(spark):
         fh.write("LocationID,Borough,Zone,service_zone\n1,Kingsbay,One,Boro Zone\n2,Unknown,N/A,N/A\n3,,,\n")
     rows = {r.LocationID: r for r in read_csv_table(spark, path, "taxi_zones").collect()}
     assert rows[1].Borough == "Kingsbay" and rows[2].Zone == "N/A" and rows[3].Borough is None
+    rows = {r.LocationID: r for r in read_csv_table(spark, path, "taxi_zones", ("", "N/A", "Unknown")).collect()}
+    assert rows[2].Borough is rows[2].Zone is rows[3].Borough is None and rows[1].Zone == "One"
 
 
 def test_model_reports_and_the_types_of_scored_rows(spark, sf0001):
