@@ -89,8 +89,10 @@ class Pieces:
         order = np.argsort(hashes)
         self.hashes, self.hashed_scores = hashes[order], np.array(list(self.begun.values()))[order]
         self.hashed_ids = np.array([self.ids.get(p, -1) for p in self.begun], np.int32)[order]
-        self.seen = np.zeros(1 << 20, bool)
-        self.seen[hashes >> np.uint64(44)] = True
+        # Where the hashes with the same first 20 bits begin, so that a look-up takes a step or two.
+        first = self.hashes >> np.uint64(44)
+        self.begin = np.searchsorted(first, np.arange((1 << 20) + 1)).astype(np.int32)
+        self.crowd = int(np.diff(self.begin).max(initial=1))
 
     @staticmethod
     def marked(text: str) -> str:
@@ -130,7 +132,10 @@ class Pieces:
 
     def _found(self, hashes: np.ndarray) -> np.ndarray:
         """Where among the pieces' hashes these ones stand, if they do."""
-        return np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        found, last = self.begin[hashes >> np.uint64(44)], len(self.hashes) - 1
+        for _ in range(self.crowd - 1):
+            found += self.hashes[np.minimum(found, last)] < hashes
+        return np.minimum(found, last)
 
     def _piece_scores(self, spans: SpanHashes, size: int) -> list[np.ndarray]:
         """For each length the scores of the pieces that start at every place; ``NEVER`` where there is none."""
@@ -138,7 +143,8 @@ class Pieces:
         for length in range(1, self.longest + 1):
             places = places[: np.searchsorted(places, size - length, side="right")]
             hashes = spans(places, places + length)
-            likely = np.flatnonzero(self.seen[hashes >> np.uint64(44)])
+            first = (hashes >> np.uint64(44)).astype(np.int64)
+            likely = np.flatnonzero(self.begin[first] < self.begin[first + 1])
             hashes, places = hashes[likely], places[likely]
             found = self._found(hashes)
             same = self.hashes[found] == hashes
@@ -154,7 +160,7 @@ class Pieces:
         """Encode the new ones among some words side by side, a character of each at a time."""
         if len(self.cache) >= _CACHED_WORDS:
             self.cache.clear()
-        new = sorted((w for w in set(words) if w not in self.cache and len(w) <= _LONG_WORD), key=len, reverse=True)
+        new = sorted((w for w in set(words).difference(self.cache) if len(w) <= _LONG_WORD), key=len, reverse=True)
         ends = np.cumsum([len(w) + 1 for w in new]) // _LEARNT_CHARS
         for part in np.split(np.arange(len(new)), np.flatnonzero(np.diff(ends)) + 1):
             if len(part):
@@ -173,9 +179,11 @@ class Pieces:
             ends = starts[: np.searchsorted(-sizes, -at, side="right")] + at
             top, origin = np.full(len(ends), NEVER), ends - 1
             for n in range(min(at, self.longest), 0, -1):
-                score = best[ends - n] + scores[n - 1][ends - n]
+                start = ends - n
+                score = best[start] + scores[n - 1][start]
                 better = score > top
-                top, origin = np.where(better, score, top), np.where(better, ends - n, origin)
+                np.copyto(top, score, where=better)
+                np.copyto(origin, start, where=better)
             best[ends], back[ends] = top, origin
         # The id of each piece goes to the place where it starts, so the ids come out in order.
         ids, ends, unknown = np.full(len(text), -2, np.int32), starts + sizes, []
@@ -202,7 +210,10 @@ class Pieces:
     def encode_words(self, words: list[str]) -> bytes:
         """The ids of some words, as 32-bit numbers in a row; those learnt before are looked up."""
         known = self.cache
-        return b"".join([known.get(w) or self._alone(w) for w in words])
+        try:
+            return b"".join(map(known.__getitem__, words))
+        except KeyError:  # overlong words aren't kept
+            return b"".join([known.get(w) or self._alone(w) for w in words])
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
