@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import od, panel, quarantine, vehicles
+from fleetlens.operators import od, panel, quarantine, replay, repositioning, vehicles
 from fleetlens.operators.forecast import forecast_hours
 from fleetlens.plans import backtest
 from fleetlens.plans.flow import TripFlow
@@ -55,6 +55,22 @@ def zone_vehicle_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicles.zone_vehicle_flow(flow.trips.anywhere(), flow.area_zones, spine)
 
 
+def plan_repositioning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's cheapest empty runs from zones where vehicles pile up to zones that run short."""
+    flow = TripFlow(spark, data_dir)
+    balances = flow.stored(repositioning.daily_balances(zone_vehicle_flow(spark, data_dir)), "zone_balances")
+    return repositioning.repositioning_plan(balances, flow.travel_matrix)
+
+
+def replay_dispatch(spark: SparkSession, data_dir: str, fleets: tuple[int, ...] = (50, 100, 200)) -> DataFrame:
+    """How many of the FHV trips each fleet would have served from the best bases and from the busiest zones."""
+    flow = TripFlow(spark, data_dir)
+    best = flow.best_bases.select(F.lit("optimal_p_median").alias("scenario"), "base_id")
+    busiest = flow.top_demand_bases.select(F.lit("top_demand_3").alias("scenario"), F.col("zone_id").alias("base_id"))
+    layouts = flow.stored(best.unionByName(busiest), "replayed_bases")
+    return replay.replay_dispatch(flow.fhv_clean, flow.stored(flow.travel_matrix, "travel_matrix"), layouts, fleets)
+
+
 def dispatch_base_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue, profit and main pickup zone of each dispatching base."""
     flow = TripFlow(spark, data_dir)
