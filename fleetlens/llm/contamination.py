@@ -241,6 +241,6 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, part_bytes: int = 16 <<
     parts = _parts(benchmark, part_bytes)
     for part in parts:
         found = leaks(docs.sparkSession, part, F.col("text"), **options)
-        docs = docs.withColumn("_leaks", found).where(F.size("_leaks") == 0).drop("_leaks")
+        docs = docs.where(F.size(found) == 0)
         docs = stored(docs, "unleaked") if len(parts) > 1 else docs
     return docs

@@ -151,8 +151,10 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int =
     """
     text = F.coalesce("text", F.lit(""))
     maps = keep_bitmaps(docs, min_chars, min_docs).toDF("_map_doc", "_map_text", "_map_keep")
-    met = docs.join(maps, (F.col("doc_id") == F.col("_map_doc")) & (F.xxhash64(text) == F.col("_map_text")), "left")
-    kept = F.pandas_udf(_kept, "text string, n_lines long, n_dropped long")(text, "_map_keep")
-    others = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
-    columns = [F.col("_kept.text").alias(c) if c == "text" else F.col(c) for c in docs.columns if c in (*others, "text")]
-    return met.withColumn("_kept", kept).select(*columns, "_kept.n_lines", "_kept.n_dropped")
+    # Own columns travel in a struct, so none can clash with those made here.
+    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    rows = docs.select("doc_id", text.alias("text"), F.struct(*(c for c in columns if c != "text")).alias("own"))
+    met = rows.join(maps, (F.col("doc_id") == F.col("_map_doc")) & (F.xxhash64("text") == F.col("_map_text")), "left")
+    kept = F.pandas_udf(_kept, "text string, n_lines long, n_dropped long")("text", "_map_keep")
+    values = [F.col("kept.text") if c == "text" else F.col("own")[c].alias(c) for c in columns]
+    return met.select("own", kept.alias("kept")).select(*values, "kept.n_lines", "kept.n_dropped")

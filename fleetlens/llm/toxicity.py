@@ -60,12 +60,13 @@ class ToxicityChain:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with a column ``p_<category>`` for each category."""
-        names = docs.columns
-        rows = _word_vectors(docs.withColumn("_words", distinct_words(F.col("text"))), self.vocabulary)
+        # Own columns travel in a struct, so none can clash with those made here.
+        rows = docs.select(F.struct("*").alias("own"), distinct_words(F.col("text")).alias("_words"))
+        rows = _word_vectors(rows, self.vocabulary)
         for i, model in enumerate(self.models):
             rows = _predict(model, rows, self.categories[:i], self.categories[i])
         added = [f"p_{c}" for c in self.categories]
-        return rows.select(*(c for c in names if c not in added), *added)
+        return rows.select(*(F.col("own")[c].alias(c) for c in docs.columns if c not in added), *added)
 
 
 def _word_vectors(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
