@@ -15,18 +15,23 @@ from fleetlens.llm import contamination, jaccard, jobs, lines, pieces, toxicity
 from fleetlens.llm.corpus import stored
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns in the struct ``row``, safe from columns that an operator adds."""
+    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier chain, fitted on the folder's labels, doesn't hold for toxic."""
     chain = toxicity.fit_chain(docs, jobs.toxicity_labels(spark, sf_dir), jobs.TOXICITY_CATEGORIES)
-    return toxicity.toxic_documents(docs, chain).where(~F.col("is_toxic")).select(docs.columns)
+    return toxicity.toxic_documents(_packed(docs), chain).where(~F.col("is_toxic")).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that others repeat; ``n_chars`` follows the text."""
-    kept = lines.without_repeated_lines(docs)
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(docs.columns)
+        new["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return lines.without_repeated_lines(_packed(docs)).select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
