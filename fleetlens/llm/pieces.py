@@ -158,9 +158,11 @@ class Pieces:
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode the new ones among some words side by side, a character of each at a time."""
+        words = set(words)
         if len(self.cache) >= _CACHED_WORDS:
-            self.cache.clear()
-        new = sorted((w for w in set(words).difference(self.cache) if len(w) <= _LONG_WORD), key=len, reverse=True)
+            # Frequent words are among those at hand and stay.
+            self.cache = {w: self.cache[w] for w in words.intersection(self.cache)}
+        new = sorted((w for w in words.difference(self.cache) if len(w) <= _LONG_WORD), key=len, reverse=True)
         ends = np.cumsum([len(w) + 1 for w in new]) // _LEARNT_CHARS
         for part in np.split(np.arange(len(new)), np.flatnonzero(np.diff(ends)) + 1):
             if len(part):
