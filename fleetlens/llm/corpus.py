@@ -17,7 +17,10 @@ ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _package = tempfile.TemporaryDirectory(prefix="fleetlens-")
 
@@ -43,18 +46,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Cuts the lineage: a lost executor costs later stages a file read, not the
     work that made the rows.  The write's shuffle files are dropped as soon as it is
-    done, so steps in a row don't add up on the executors' disks.
+    done, so steps in a row don't add up on the executors' disks, and Python workers
+    get few long texts at a time.
     """
     spark, path = df.sparkSession, run_folder(df.sparkSession, name)
-    before = spark.conf.get(_DROP_SHUFFLES, None)
-    spark.conf.set(_DROP_SHUFFLES, "true")
+    before = {key: spark.conf.get(key, None) for key in _WRITE_SETTINGS}
     try:
+        for key, value in _WRITE_SETTINGS.items():
+            spark.conf.set(key, value)
         df.write.parquet(path)
     finally:
-        if before is None:
-            spark.conf.unset(_DROP_SHUFFLES)
-        else:
-            spark.conf.set(_DROP_SHUFFLES, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
