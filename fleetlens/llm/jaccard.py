@@ -3,7 +3,9 @@
 A document's shingle hashes are dealt into blocks, as many as shingles can differ
 between linked documents of its size, and one more.  The XOR of a block's hashes
 is its parity: one differing shingle changes one block, so linked documents agree
-on a block at least, and meet there.  What meets is first held against a
+on a block at least, and meet there.  The first 64 blocks are used: linked documents
+agree on each with a chance of over a third, so they miss all 64 less than once in
+10^11 pairs, about as rarely as hashes collide.  What meets is first held against a
 1,024-bit parity sketch, whose Hamming distance never exceeds the number of
 differing shingles, and then counted shingle by shingle.  Copies with equal
 shingles are one node throughout, and in a group that shares a block every node
@@ -30,7 +32,7 @@ from fleetlens.llm.corpus import SpanHashes, attached, blocks, mix, ship_package
 PERCENT = 75  # of the union that two linked documents share at least
 _SKETCH_BITS = 1024
 _SMALL = 128  # sets below this are matched by single shingles, as blocks could be empty
-_MAX_BLOCKS = 64
+_MAX_BLOCKS = 64  # that are used of a set, see above
 _PART = 2048  # nodes of a group that are compared with as many others at a time
 _PART_SHINGLES = 1 << 20  # the same for their shingles
 _NODES = "doc_id long, digest long, n_shingles long, node long, sketch array<long>, marks array<long>"

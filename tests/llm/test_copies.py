@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from fleetlens.llm import jaccard, suffixes
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -75,3 +76,14 @@ def test_rows_with_one_id_stay_unless_they_are_near_copies(spark):
     kept = jaccard.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     found = sorted((r["doc_id"] or 0, (r["text"] or "").lower()) for r in kept)
     assert found == sorted([(0, a), (1, a), (1, b), (3, c), (5, ""), (5, "")])
+
+
+def test_sets_at_the_threshold_share_many_marks():
+    """Made-up sets that share just three quarters of their union, with the rest dealt between them in any way."""
+    draw = np.random.default_rng(9)
+    for size in np.geomspace(176, 40_000, 400).astype(int):
+        union = draw.integers(0, 1 << 64, size, np.uint64)
+        common, own = np.split(union, [-(-size * jaccard.PERCENT // 100)])
+        for part in (0, len(own) // 3, len(own) // 2):
+            a, b = (np.sort(np.concatenate((common, rest))) for rest in (own[:part], own[part:]))
+            assert len(np.intersect1d(jaccard.marks(a), jaccard.marks(b))) >= 8
