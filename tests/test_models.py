@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.functions.metrics import mae
+from fleetlens.operators import models
 from fleetlens.plans import jobs
 from fleetlens.plans.flow import TripFlow
 from fleetlens.settings import Settings
@@ -63,3 +64,13 @@ def test_model_reports_and_the_types_of_scored_rows(spark, sf0001):
     seasonal = f.leaderboard.where("model = 'zone_weekday_hour_mean'").first().MAE
     assert m.MAE <= min(m.model_only_MAE, seasonal) + 1e-9
     assert m.model_weight + m.baseline_weight == 1
+
+
+def test_fits_hold_rows_in_as_many_partitions_as_their_number_needs(spark):
+    class Partitions:
+        def fit(self, data):
+            return data.rdd.getNumPartitions()
+
+    many = spark.range(25_000).repartition(64)
+    assert models._fit(Partitions(), many, ["id"]) == 3
+    assert models._fit(Partitions(), many.limit(0), ["id"]) == 1
