@@ -14,7 +14,7 @@ meets the first one and its neighbour only, so no group turns into all its pairs
 These meetings join most of a group cheaply.  Where a group still falls into several
 components, the sketches of all its nodes are compared, and those that may link
 across components are counted against each other, so no link is left out.  Such a
-group returns only the links that join components, never its pairs.
+group returns only which components join, never its pairs.
 """
 
 from __future__ import annotations
@@ -165,12 +165,12 @@ def _promising(node: np.ndarray, root: np.ndarray, n: np.ndarray, sketches: np.n
     return found
 
 
-def _joining(node: np.ndarray, root: np.ndarray, shingles: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that join nodes of different roots: one for each root that others lead to."""
+def _joining(root: np.ndarray, shingles: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Pairs of roots whose nodes link: one for each root that others lead to."""
     sizes = np.array([len(s) for s in shingles])
     starts = np.cumsum(sizes) - sizes
     terms = np.unique(np.concatenate(shingles), return_inverse=True)[1]
-    own, left, links = np.zeros(terms.max() + 1, np.int64), np.ones(len(node), bool), []
+    own, left, links = np.zeros(terms.max() + 1, np.int64), np.ones(len(root), bool), []
     while left.any():
         # Nodes of one root are joined already, so they are reached together.
         values, counts = np.unique(root[left], return_counts=True)
@@ -182,8 +182,8 @@ def _joining(node: np.ndarray, root: np.ndarray, shingles: list[np.ndarray]) ->
             common = np.add.reduceat(own[terms], starts)
             own[terms[starts[i] : starts[i] + sizes[i]]] = 0
             linked = np.flatnonzero(left & (common * 100 >= (sizes + sizes[i] - common) * PERCENT))
-            for other, j in zip(*np.unique(root[linked], return_index=True)):
-                links.append((int(node[i]), int(node[linked[j]])))
+            for other in np.unique(root[linked]):
+                links.append((int(root[i]), int(other)))
                 joined = np.flatnonzero(left & (root == other))
                 left[joined] = False
                 reached += joined.tolist()
@@ -224,7 +224,7 @@ def _joining_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         sets = group["shingles"].combine_chunks()
         values, bounds = np.asarray(sets.flatten()), np.cumsum([0, *np.asarray(sets.value_lengths())])
         shingles = [values[a:b] for a, b in zip(bounds, bounds[1:])]
-        links = _joining(np.asarray(group["node"]), np.asarray(group["root"]), shingles)
+        links = _joining(np.asarray(group["root"]), shingles)
         a, b = zip(*links) if links else ([], [])
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
@@ -286,8 +286,7 @@ def _roots(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     met = _met(nodes.select(F.explode("marks").alias("mark"), "node"))
     near = _near(about, _pairs(met).distinct())
     sets = _shingle_sets(docs, _doc_ids(near).hint("merge"))
-    links = stored(_links(near, sets), "links")
-    roots = smallest_reachable(links)
+    roots = smallest_reachable(stored(_links(near, sets), "links"))
 
     members = _members(met)
     for across in (False, True):
@@ -302,11 +301,20 @@ def _roots(docs: DataFrame, nodes: DataFrame) -> DataFrame:
         unread = about.join(wanted, "node", "left_semi").join(sets, "node", "left_anti").select("doc_id")
         sets = sets.unionByName(_shingle_sets(docs, stored(unread, "unread")))
         full = promising.join(sets.join(wanted, "node", "left_semi"), "node").repartition("same").sortWithinPartitions("same")
-        links = links.unionByName(stored(full.mapInArrow(_joining_links, "a long, b long"), "links"))
-        roots = smallest_reachable(links)
+        roots = _joined(roots, stored(full.mapInArrow(_joining_links, "a long, b long"), "links"))
     return roots
 
 
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``(node, root)`` after further ``links``, which lead from root to root, so settled links aren't followed again."""
+    if links.isEmpty():
+        return roots
+    tops = smallest_reachable(links)
+    moved = roots.join(tops.toDF("root", "top"), "root", "left").select("node", F.coalesce("top", "root").alias("root"))
+    # A node that had no link yet is its own root.
+    return stored(moved.unionByName(tops.join(roots, "node", "left_anti")), "roots")
+
+
 def _about(nodes: DataFrame) -> DataFrame:
     """One row per node: its size, one document that has it, and its sketch."""
     about = nodes.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("n"), F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))

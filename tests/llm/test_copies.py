@@ -70,6 +70,25 @@ def test_many_edited_copies_meet_through_their_original(spark):
     assert {found[d] for d in linked} == {min(linked)}
 
 
+def test_links_are_followed_once(spark, monkeypatch):
+    """Made-up copies of one original, of which some meet it only after the first search for components."""
+    draw, followed, search = random.Random(7), [], jaccard.smallest_reachable
+
+    def noted(links: DataFrame) -> DataFrame:
+        followed.append({(min(pair), max(pair)) for pair in links.collect()})
+        return search(links)
+
+    monkeypatch.setattr(jaccard, "smallest_reachable", noted)
+    original = [f"w{i}" for i in range(304)]
+    docs = [(0, " ".join(original))]
+    for i in range(1, 400):
+        edits = set(draw.sample(range(304), 8))
+        docs.append((i, " ".join(f"x{i}-{at}" if at in edits else w for at, w in enumerate(original))))
+    found = jaccard.near_copies(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == brute.components(dict(docs))
+    assert len(followed) > 1 and sum(map(len, followed)) == len(set().union(*followed))
+
+
 def test_rows_with_one_id_stay_unless_they_are_near_copies(spark):
     a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
     rows = [(1, a), (1, b), (1, b.upper()), (2, a), (3, c), (3, c), (4, b), (5, ""), (5, None), (None, a)]
