@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from heapq import heapreplace
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_RUN = ["date", "scenario", "vehicle_count"]
+_RUN = ["date", "scenario"]
 _ORDER = ["pickup_datetime", "dropoff_datetime", "PULocationID"]
 _BRIEF = 0.005  # minutes; a vehicle on a shorter trip may be back in the same second
 _SERVED = "date string, scenario string, vehicle_count int, served long, minutes double"
@@ -39,22 +42,39 @@ def answerable_calls(trips: DataFrame, most: int) -> DataFrame:
     return lasting.unionByName(calls.where(F.col("duration_min") < _BRIEF).withColumn("turn", F.lit(0)))
 
 
-def _served(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Goes through the calls of one run after the other, in order, and keeps only when each vehicle is back."""
+def _served(batches: Iterator[pa.RecordBatch], fleets: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
+    """Goes through the calls of one date and layout after the other, in order, and keeps only when each vehicle is back.
+
+    While no vehicle is in, all calls are lost and skipped at once, so the work grows
+    with the trips served, not with the calls.
+    """
     run, found = None, []
     for batch in batches:
-        for date, scenario, vehicles, at, minutes, places, away in zip(*(c.to_pylist() for c in batch.columns)):
-            if (date, scenario, vehicles) != run:
-                run = date, scenario, vehicles
-                each, spare = divmod(vehicles, len(places))
-                back = [[0] * (each + (place < spare)) for place in range(len(places))]
-                found.append([*run, 0, 0.0])
-            for i, place in enumerate(places):
-                if back[place] and back[place][0] <= at:
-                    heapreplace(back[place], at + away[i])
-                    found[-1][3] += 1
-                    found[-1][4] += minutes[i]
-                    break
+        if not batch.num_rows:
+            continue
+        at = np.asarray(batch["at"])
+        new = np.logical_or(*(np.asarray(pc.not_equal(batch[c][1:], batch[c][:-1])) for c in _RUN))
+        bounds = [0, *(np.flatnonzero(new) + 1).tolist(), len(at)]
+        for start, end in zip(bounds, bounds[1:]):
+            if (own := tuple(batch[c][start].as_py() for c in _RUN)) != run:
+                run, n_bases = own, len(batch["places"][start])
+                spread = [[vehicles // n_bases + (place < vehicles % n_bases) for place in range(n_bases)] for vehicles in fleets]
+                backs = [[[0] * n for n in each] for each in spread]
+                totals = [[*run, vehicles, 0, 0.0] for vehicles in fleets]
+                found += totals
+            for back, total in zip(backs, totals):
+                i = start
+                while i < end:
+                    i += int(np.searchsorted(at[i:end], min((base[0] for base in back if base), default=np.inf)))
+                    if i == end:
+                        break
+                    for minutes, place, away in zip(*(batch[c][i].as_py() for c in ("minutes", "places", "away"))):
+                        if back[place] and back[place][0] <= at[i]:
+                            heapreplace(back[place], int(at[i]) + away)
+                            total[3] += 1
+                            total[4] += minutes
+                            break
+                    i += 1
     if found:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["date", "scenario", "vehicle_count", "served", "minutes"]).cast(
             pa.schema([("date", pa.string()), ("scenario", pa.string()), ("vehicle_count", pa.int32()), ("served", pa.int64()), ("minutes", pa.float64())])
@@ -71,12 +91,11 @@ def replay_dispatch(trips: DataFrame, travel_matrix: DataFrame, layouts: DataFra
     """
     choices = base_choices(travel_matrix, layouts)
     calls = answerable_calls(trips, max(fleets)).join(F.broadcast(choices), "PULocationID")
-    calls = calls.withColumn("vehicle_count", F.explode(F.array(*map(F.lit, fleets)))).where("turn <= vehicle_count")
     dealt = calls.repartition(*_RUN).sortWithinPartitions(*_RUN, *_ORDER)
     midnight = F.to_date("pickup_datetime").cast("timestamp_ntz")
     away = F.transform("choices", lambda c: F.round(120 * (c["minutes"] + F.col("duration_min"))).cast("long") * 1_000_000)
-    rows = dealt.select(*_RUN, F.timestamp_diff("MICROSECOND", midnight, F.col("pickup_datetime")).alias("at"), "choices.minutes", "choices.place", away.alias("away"))
-    served = rows.mapInArrow(_served, _SERVED)
+    rows = dealt.select(*_RUN, F.timestamp_diff("MICROSECOND", midnight, F.col("pickup_datetime")).alias("at"), "choices.minutes", F.col("choices.place").alias("places"), away.alias("away"))
+    served = rows.mapInArrow(partial(_served, fleets=fleets), _SERVED)
 
     called = trips.groupBy(F.date_format("pickup_datetime", "yyyy-MM-dd").alias("date")).agg(F.count("*").alias("trips"))
-    return called.join(served, "date").select(*_RUN, "trips", "served", F.try_divide("minutes", "served").alias("avg_dispatch_min"))
+    return called.join(served, "date").select(*_RUN, "vehicle_count", "trips", "served", F.try_divide("minutes", "served").alias("avg_dispatch_min"))

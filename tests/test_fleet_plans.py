@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fleetlens.operators import replay, repositioning
@@ -83,6 +84,16 @@ def test_replayed_trips_equal_following_each_vehicle(spark):
         assert (r.trips, r.served) == (called, served) and abs(r.avg_dispatch_min - average) < 1e-9
 
 
+def test_calls_without_a_vehicle_are_skipped():
+    """One made-up vehicle that is away from the first call on; later calls, until it is back, name no base to ask."""
+    n, way = 1000, ([3.0], [0], [500])
+    choices = [way if at in (0, 500) else (None, None, None) for at in range(n)]
+    columns = {"date": ["2019-01-04"] * n, "scenario": ["near"] * n, "at": range(n)}
+    columns |= dict(zip(("minutes", "places", "away"), map(list, zip(*choices))))
+    (found,) = replay._served(iter([pa.RecordBatch.from_pydict(columns)]), (1,))
+    assert found.to_pylist() == [{"date": "2019-01-04", "scenario": "near", "vehicle_count": 1, "served": 2, "minutes": 6.0}]
+
+
 def test_more_vehicles_serve_no_fewer_trips(spark, sf0001):
     found = operations.replay_dispatch(spark, sf0001).toPandas()
     assert (found["served"] <= found["trips"]).all() and (found["served"] > 0).all()
