@@ -112,6 +112,8 @@ def forecast_demand_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven result tables as CSV files, read back and compared."""
     flow = TripFlow(spark, data_dir)
+    # All tables but the first draw on the priced trips, so trips are priced once.
+    flow.priced_trips = flow.stored(flow.priced_trips, "priced_trips")
     tables = {
         "seasonal_forecast": flow.seasonal_forecast,
         "price_trips": flow.priced_trips.select(*PRICED_COLUMNS),
@@ -121,7 +123,7 @@ def export_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         "selected_bases": flow.selected_bases,
         "run_sensitivity": flow.sensitivity,
     }
-    tables = {name: flow.stored(df, f"export_{name}") for name, df in tables.items()}
+    tables = {name: df if name == "price_trips" else flow.stored(df, f"export_{name}") for name, df in tables.items()}
     return export_tables(spark, tables, job_folder(spark, "csv", data_dir))
 
 

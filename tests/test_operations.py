@@ -201,3 +201,8 @@ def test_fleet_peaks_by_hand(spark):
         ("B", "2019-01-06", 1, at(6, 0), 1.0),
         ("B", "2019-01-31", 1, at(31, 23), 1.0),
     ]
+
+
+def test_the_overall_fare_is_taken_once(spark, sf0001):
+    files = TripFlow(spark, sf0001).overall_fare.inputFiles()
+    assert files and all("overall_fare" in f for f in files)
