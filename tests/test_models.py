@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,3 +75,15 @@ def test_fits_hold_rows_in_as_many_partitions_as_their_number_needs(spark):
     many = spark.range(25_000).repartition(64)
     assert models._fit(Partitions(), many, ["id"]) == 3
     assert models._fit(Partitions(), many.limit(0), ["id"]) == 1
+
+
+def test_trips_are_counted_while_the_weather_is_prepared(spark, sf0001):
+    both = Barrier(2, timeout=60)
+
+    class Flow(TripFlow):
+        def stored(self, df, name=None):
+            if name in ("panel", "observed_weather"):
+                both.wait()
+            return super().stored(df, name)
+
+    assert Flow(spark, sf0001).feature_table.count() == 61 * 744
