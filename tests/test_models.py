@@ -65,6 +65,8 @@ def test_model_reports_and_the_types_of_scored_rows(spark, sf0001):
     seasonal = f.leaderboard.where("model = 'zone_weekday_hour_mean'").first().MAE
     assert m.MAE <= min(m.model_only_MAE, seasonal) + 1e-9
     assert m.model_weight + m.baseline_weight == 1
+    read = {path.split("/")[-2].split("-")[-1] for path in f.model_blend_metrics.inputFiles()}
+    assert read == {"model_validation", "validation_baselines"}  # not the features, from which both were made
 
 
 def test_fits_hold_rows_in_as_many_partitions_as_their_number_needs(spark):
